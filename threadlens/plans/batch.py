@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.time import utc_week_start
 from threadlens.operators import activity, dedup, edges, graph, keywords, publish, reports
-from threadlens.operators import selection, sentiment, threads
+from threadlens.operators import selection, sentiment, sentiment_model as learned, threads
 from threadlens.plans.settings import (
     BACKFILL,
     COMMENTS_TOPIC,
@@ -470,6 +470,23 @@ def community_flag_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sentiment_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train a sentiment classifier on rated comments and label every fetched comment.
+
+    Writes ``predictions`` (id, sentiment, confidence), ``held_out`` (accuracy
+    and per-label recall on the held-out rated comments) and ``model`` under
+    the output folder; returns the stored predictions.
+    """
+    out = _out(spark, "sentiment-model", out_dir)
+    bodies = learned.comment_bodies(read_table(spark, data_dir, "raw_comments")).checkpoint()
+    labels = learned.true_labels(read_table(spark, data_dir, "comment_ratings"))
+    model = learned.train(bodies, labels)
+    model.write().overwrite().save(f"{out}/model")
+    predictions = _store(learned.predict(model, bodies), f"{out}/predictions")
+    learned.held_out_report(predictions, labels).write.mode("overwrite").parquet(f"{out}/held_out")
+    return predictions
+
+
 # ----------------------------------------------------------------------------- activity
 
 
