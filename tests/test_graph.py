@@ -97,3 +97,14 @@ def test_weekly_ranks_sum_to_vertex_count(spark, data_root):
     weekly = batch.weekly_pagerank(spark, data_dir).groupBy("week_start").agg({"pagerank": "sum", "id": "count"})
     for row in weekly.collect():
         assert row["sum(pagerank)"] == pytest.approx(row["count(id)"])
+
+
+def test_hot_vertex_split_gives_same_results(spark):
+    # One sender and one receiver hold most of the edges; a threshold of 3 makes them hot.
+    edges = [("hub", f"u{i}", i % 3 + 1) for i in range(12)] + [(f"u{i}", "sink", 1) for i in range(10)]
+    edges += [("u1", "u2", 2), ("u2", "hub", 1), ("sink", "u3", 1)]
+    frame = spark.createDataFrame(edges, GRAPH_SCHEMA)
+    split_ranks = {r.id: r.pagerank for r in graph.pagerank(frame, 10, hot_edges=3).collect()}
+    assert split_ranks == pytest.approx(brute_pagerank(edges))
+    split_labels = {r.id: r.community for r in graph.communities(frame, 10, hot_edges=3).collect()}
+    assert split_labels == brute_labels(edges)

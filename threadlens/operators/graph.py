@@ -8,6 +8,13 @@ round long and a lost executor only repeats the current round. Vote and rank
 sums are map-side-combined aggregations, so a user who receives a large share
 of all replies does not funnel raw edges into one task.
 
+The edge table is co-partitioned with the vertex table by source vertex, so a
+round shuffles only vertex-sized data. A user who *sends* a large share of all
+edges would make that one partition huge, so such "hot" vertices are split
+off: their edges are spread by target and joined with a broadcast of just the
+hot vertices' ranks or labels. The hot set is found by an aggregation and its
+size is checked before anything is broadcast.
+
 Both functions accept grouping columns (``by``) and then run one independent
 computation per group in the same jobs, which is how per-week ranks are built.
 """
@@ -21,10 +28,18 @@ from pyspark.sql import functions as F
 
 from threadlens.operators.edges import filter_edge_targets
 from threadlens.schemas import MISSING_AUTHOR
-from threadlens.session import ensure_reliable_checkpoints
+from threadlens.session import cut_lineage, ensure_reliable_checkpoints
 
 _GROUP = "_group"
 
+# A vertex with more edges than this on the joining side is treated as hot.
+HOT_EDGES = 1_000_000
+# The hot set is broadcast every round only if it has at most this many
+# vertices (each an id and a number). It holds at most edges / HOT_EDGES
+# vertices, so this bound is reached only above 10^11 edges; beyond it the
+# plain shuffled join is used and adaptive execution splits skewed partitions.
+MAX_HOT_VERTICES = 200_000
+
 
 def interaction_graph(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The weighted user network from reply edges.
@@ -47,6 +62,59 @@ def interaction_graph(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _hot_keys(frame: DataFrame, keys: Sequence[str], threshold: int) -> DataFrame | None:
+    """The key values holding more than ``threshold`` rows, if a broadcastable few.
+
+    Returns a checkpointed frame of the hot keys, or None when there are none or
+    too many to broadcast.
+    """
+    hot = (
+        frame.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > threshold)
+        .select(*keys)
+        .transform(cut_lineage)
+    )
+    n = hot.count()
+    if n == 0 or n > MAX_HOT_VERTICES:
+        return None
+    return hot
+
+
+def _split_hot(
+    frame: DataFrame, keys: Sequence[str], spread: Sequence[str], threshold: int
+) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """Split rows of hot keys from the rest.
+
+    Returns (cold rows partitioned by ``keys``, hot rows partitioned by
+    ``spread``, hot keys), all checkpointed; the last two are None when no key
+    is hot.
+    """
+    keys = list(keys)
+    hot = _hot_keys(frame, keys, threshold)
+    if hot is None:
+        return frame.repartition(*keys).transform(cut_lineage), None, None
+    marked = frame.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), keys, "left")
+    cold = marked.where(F.col("_hot").isNull()).drop("_hot").repartition(*keys).transform(cut_lineage)
+    hot_rows = marked.where(F.col("_hot")).drop("_hot").repartition(*spread).transform(cut_lineage)
+    return cold, hot_rows, hot
+
+
+def _join_split(
+    cold: DataFrame,
+    hot_rows: DataFrame | None,
+    hot: DataFrame | None,
+    values: DataFrame,
+    keys: Sequence[str],
+) -> DataFrame:
+    """Join both parts of a split edge table with per-vertex values on ``keys``."""
+    joined = cold.join(values, list(keys))
+    if hot_rows is None:
+        return joined
+    hot_values = values.join(F.broadcast(hot), list(keys), "left_semi")
+    return joined.unionByName(hot_rows.join(F.broadcast(hot_values), list(keys)))
+
+
 def _grouped(graph: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     by = list(by)
     if by:
@@ -59,6 +127,7 @@ def pagerank(
     rounds: int = 10,
     damping: float = 0.85,
     by: Sequence[str] = (),
+    hot_edges: int = HOT_EDGES,
 ) -> DataFrame:
     """Weighted PageRank with ranks starting at 1 and summing to the vertex count.
 
@@ -74,26 +143,23 @@ def pagerank(
     g = g.select(*by, "src", "dst", F.col("weight").cast("double").alias("w"))
 
     out = g.groupBy(*by, "src").agg(F.sum("w").alias("out"))
-    share = (
-        g.join(out, [*by, "src"])
-        .select(*by, "src", "dst", (F.col("w") / F.col("out")).alias("share"))
-        .repartition(*by, "src")
-        .checkpoint()
-    )
+    share = g.join(out, [*by, "src"]).select(*by, "src", "dst", (F.col("w") / F.col("out")).alias("share"))
+    cold, hot_rows, hot = _split_hot(share, [*by, "src"], [*by, "dst"], hot_edges)
     ids = g.select(*by, F.col("src").alias("id")).unionByName(g.select(*by, F.col("dst").alias("id")))
     vertices = (
         ids.distinct()
         .join(out.select(*by, F.col("src").alias("id"), F.lit(False).alias("dangling")), [*by, "id"], "left")
         .select(*by, "id", F.coalesce("dangling", F.lit(True)).alias("dangling"))
         .repartition(*by, "id")
-        .checkpoint()
+        .transform(cut_lineage)
     )
-    sizes = vertices.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    sizes = vertices.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).transform(cut_lineage)
 
     ranks = vertices.withColumn("rank", F.lit(1.0))
     for _ in range(int(rounds)):
+        sender_ranks = ranks.select(*by, F.col("id").alias("src"), "rank")
         incoming = (
-            share.join(ranks.select(*by, F.col("id").alias("src"), "rank"), [*by, "src"])
+            _join_split(cold, hot_rows, hot, sender_ranks, [*by, "src"])
             .groupBy(*by, F.col("dst").alias("id"))
             .agg(F.sum(F.col("rank") * F.col("share")).alias("incoming"))
         )
@@ -117,7 +183,7 @@ def pagerank(
                     + F.lit(damping) * (F.coalesce("incoming", F.lit(0.0)) + F.col("spread"))
                 ).alias("rank"),
             )
-            .checkpoint()
+            .transform(cut_lineage)
         )
     return ranks.select(*requested, "id", F.col("rank").alias("pagerank"))
 
@@ -133,7 +199,9 @@ def undirected(graph: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def communities(graph: DataFrame, rounds: int = 10, by: Sequence[str] = ()) -> DataFrame:
+def communities(
+    graph: DataFrame, rounds: int = 10, by: Sequence[str] = (), hot_edges: int = HOT_EDGES
+) -> DataFrame:
     """Deterministic weighted label propagation.
 
     Every vertex starts with its own id as label. In each synchronous round a
@@ -145,17 +213,17 @@ def communities(graph: DataFrame, rounds: int = 10, by: Sequence[str] = ()) -> D
     spark = graph.sparkSession
     ensure_reliable_checkpoints(spark)
     by = list(by)
-    adjacency = undirected(graph, by).repartition(*by, "a").checkpoint()
+    adjacency = undirected(graph, by).transform(cut_lineage)
+    cold, hot_rows, hot = _split_hot(adjacency, [*by, "a"], [*by, "b"], hot_edges)
     labels = (
         adjacency.groupBy(*by, F.col("b").alias("id"))
         .agg(F.min("w").alias("self_w"))
         .withColumn("label", F.col("id"))
-        .checkpoint()
+        .transform(cut_lineage)
     )
     for _ in range(int(rounds)):
-        from_neighbours = adjacency.join(
-            labels.select(*by, F.col("id").alias("a"), "label"), [*by, "a"]
-        ).select(*by, F.col("b").alias("id"), "label", F.col("w").alias("score"))
+        neighbour_labels = labels.select(*by, F.col("id").alias("a"), "label")
+        from_neighbours = _join_split(cold, hot_rows, hot, neighbour_labels, [*by, "a"]).select(*by, F.col("b").alias("id"), "label", F.col("w").alias("score"))
         own = labels.select(*by, "id", "label", F.col("self_w").alias("score"))
         best = (
             from_neighbours.unionByName(own)
@@ -167,7 +235,7 @@ def communities(graph: DataFrame, rounds: int = 10, by: Sequence[str] = ()) -> D
         labels = (
             labels.select(*by, "id", "self_w")
             .join(best.select(*by, "id", F.col("m.label").alias("label")), [*by, "id"])
-            .checkpoint()
+            .transform(cut_lineage)
         )
     return labels.select(*by, "id", F.col("label").alias("community"))
 

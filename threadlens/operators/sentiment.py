@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.text import fold_case, letter_tokens
 from threadlens.functions.time import utc_day
+from threadlens.session import cut_lineage, ensure_reliable_checkpoints
 
 # Word lists up to this size are inlined as a map literal.
 MAX_INLINE_WORDS = 50_000
@@ -46,7 +47,10 @@ def _inline_scores(comments: DataFrame, words: list) -> DataFrame:
 
 
 def _joined_scores(comments: DataFrame, polarity_words: DataFrame) -> DataFrame:
-    keyed = comments.withColumn("_row", F.monotonically_increasing_id())
+    # The row ids are fixed by a reliable checkpoint, so a recomputed task on
+    # either side of the self-join below sees the same ids.
+    ensure_reliable_checkpoints(comments.sparkSession)
+    keyed = comments.withColumn("_row", F.monotonically_increasing_id()).transform(cut_lineage)
     tokens = keyed.select("_row", F.explode(letter_tokens(fold_case(F.col("body")))).alias("word"))
     words = polarity_words.select("word", "polarity")
     hits = (

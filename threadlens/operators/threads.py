@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from threadlens.operators.edges import replies_to_comment
 from threadlens.schemas import COMMENT_PREFIX
-from threadlens.session import ensure_reliable_checkpoints
+from threadlens.session import cut_lineage, ensure_reliable_checkpoints
 
 _PENDING, _DONE, _BROKEN = "pending", "done", "broken"
 
@@ -44,7 +44,7 @@ def thread_depth(comments: DataFrame) -> DataFrame:
         F.when(top, F.lit(1).cast("bigint")).alias("depth"),
         F.when(top, F.col("id")).alias("root_id"),
         F.when(top, F.lit(_DONE)).otherwise(F.lit(_PENDING)).alias("status"),
-    ).checkpoint()
+    ).transform(cut_lineage)
     total = state.count()
 
     while not state.where(F.col("status") == _PENDING).isEmpty():
@@ -77,6 +77,6 @@ def thread_depth(comments: DataFrame) -> DataFrame:
             F.when(status == _DONE, F.col("t_root")).alias("root_id"),
             status.alias("status"),
         )
-        state = settled.unionByName(stepped).checkpoint()
+        state = settled.unionByName(stepped).transform(cut_lineage)
 
     return state.select("id", "post_id", F.col("depth").cast("int").alias("depth"), "root_id")

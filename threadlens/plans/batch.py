@@ -27,7 +27,7 @@ from threadlens.plans.settings import (
     BackfillSettings,
 )
 from threadlens.schemas import COMMENT_FIELDS, POST_FIELDS
-from threadlens.session import new_work_dir
+from threadlens.session import cut_lineage, new_work_dir
 from threadlens.sources import messages, raw
 from threadlens.sources.tables import read_lexicon, read_table
 
@@ -478,7 +478,7 @@ def sentiment_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     the output folder; returns the stored predictions.
     """
     out = _out(spark, "sentiment-model", out_dir)
-    bodies = learned.comment_bodies(read_table(spark, data_dir, "raw_comments")).checkpoint()
+    bodies = learned.comment_bodies(read_table(spark, data_dir, "raw_comments")).transform(cut_lineage)
     labels = learned.true_labels(read_table(spark, data_dir, "comment_ratings"))
     model = learned.train(bodies, labels)
     model.write().overwrite().save(f"{out}/model")

@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -46,3 +47,21 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def ensure_reliable_checkpoints(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` writes to the shared folder."""
     checkpoint_root(spark)
+
+
+def cut_lineage(frame: DataFrame) -> DataFrame:
+    """Checkpoint ``frame`` to the shared folder, computing it only once.
+
+    An eager reliable checkpoint runs one job to materialise the rows and then
+    writes them out, which recomputes the plan unless the rows are cached.
+    Caching for the duration of the checkpoint makes the write read the cached
+    blocks; the cache is dropped once the files are written, and the result
+    reads from the checkpoint files, so a lost executor never forces a replay
+    of earlier rounds.
+    """
+    ensure_reliable_checkpoints(frame.sparkSession)
+    frame.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return frame.checkpoint()
+    finally:
+        frame.unpersist()
