@@ -62,42 +62,34 @@ def interaction_graph(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _hot_keys(frame: DataFrame, keys: Sequence[str], threshold: int) -> DataFrame | None:
-    """The key values holding more than ``threshold`` rows, if a broadcastable few.
+def _hot_keys(degrees: DataFrame, keys: Sequence[str], degree: str, threshold: int) -> DataFrame | None:
+    """The keys whose ``degree`` exceeds ``threshold``, if a broadcastable few.
 
-    Returns a checkpointed frame of the hot keys, or None when there are none or
-    too many to broadcast.
+    ``degrees`` is a checkpointed per-vertex table. Returns a checkpointed frame
+    of the hot keys, or None when there are none or too many to broadcast.
     """
-    hot = (
-        frame.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > threshold)
-        .select(*keys)
-        .transform(cut_lineage)
-    )
+    hot = degrees.where(F.col(degree) > threshold).select(*keys)
     n = hot.count()
     if n == 0 or n > MAX_HOT_VERTICES:
         return None
-    return hot
+    return hot.transform(cut_lineage)
 
 
 def _split_hot(
-    frame: DataFrame, keys: Sequence[str], spread: Sequence[str], threshold: int
-) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
-    """Split rows of hot keys from the rest.
+    frame: DataFrame, keys: Sequence[str], spread: Sequence[str], hot: DataFrame | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Split the rows of hot keys from the rest.
 
     Returns (cold rows partitioned by ``keys``, hot rows partitioned by
-    ``spread``, hot keys), all checkpointed; the last two are None when no key
-    is hot.
+    ``spread``), both checkpointed; the second is None when no key is hot.
     """
     keys = list(keys)
-    hot = _hot_keys(frame, keys, threshold)
     if hot is None:
-        return frame.repartition(*keys).transform(cut_lineage), None, None
+        return frame.repartition(*keys).transform(cut_lineage), None
     marked = frame.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), keys, "left")
     cold = marked.where(F.col("_hot").isNull()).drop("_hot").repartition(*keys).transform(cut_lineage)
     hot_rows = marked.where(F.col("_hot")).drop("_hot").repartition(*spread).transform(cut_lineage)
-    return cold, hot_rows, hot
+    return cold, hot_rows
 
 
 def _join_split(
@@ -142,9 +134,14 @@ def pagerank(
     g, by = _grouped(graph, requested)
     g = g.select(*by, "src", "dst", F.col("weight").cast("double").alias("w"))
 
-    out = g.groupBy(*by, "src").agg(F.sum("w").alias("out"))
+    out = (
+        g.groupBy(*by, "src")
+        .agg(F.sum("w").alias("out"), F.count(F.lit(1)).alias("edges"))
+        .transform(cut_lineage)
+    )
     share = g.join(out, [*by, "src"]).select(*by, "src", "dst", (F.col("w") / F.col("out")).alias("share"))
-    cold, hot_rows, hot = _split_hot(share, [*by, "src"], [*by, "dst"], hot_edges)
+    hot = _hot_keys(out, [*by, "src"], "edges", hot_edges)
+    cold, hot_rows = _split_hot(share, [*by, "src"], [*by, "dst"], hot)
     ids = g.select(*by, F.col("src").alias("id")).unionByName(g.select(*by, F.col("dst").alias("id")))
     vertices = (
         ids.distinct()
@@ -214,16 +211,21 @@ def communities(
     ensure_reliable_checkpoints(spark)
     by = list(by)
     adjacency = undirected(graph, by).transform(cut_lineage)
-    cold, hot_rows, hot = _split_hot(adjacency, [*by, "a"], [*by, "b"], hot_edges)
-    labels = (
+    # The adjacency holds both directions, so a vertex's row count as "b"
+    # equals its count as "a", the side the rounds join on.
+    start = (
         adjacency.groupBy(*by, F.col("b").alias("id"))
-        .agg(F.min("w").alias("self_w"))
-        .withColumn("label", F.col("id"))
+        .agg(F.min("w").alias("self_w"), F.count(F.lit(1)).alias("edges"))
         .transform(cut_lineage)
     )
+    hot = _hot_keys(start.withColumnRenamed("id", "a"), [*by, "a"], "edges", hot_edges)
+    cold, hot_rows = _split_hot(adjacency, [*by, "a"], [*by, "b"], hot)
+    labels = start.select(*by, "id", "self_w", F.col("id").alias("label"))
     for _ in range(int(rounds)):
         neighbour_labels = labels.select(*by, F.col("id").alias("a"), "label")
-        from_neighbours = _join_split(cold, hot_rows, hot, neighbour_labels, [*by, "a"]).select(*by, F.col("b").alias("id"), "label", F.col("w").alias("score"))
+        from_neighbours = _join_split(cold, hot_rows, hot, neighbour_labels, [*by, "a"]).select(
+            *by, F.col("b").alias("id"), "label", F.col("w").alias("score")
+        )
         own = labels.select(*by, "id", "label", F.col("self_w").alias("score"))
         best = (
             from_neighbours.unionByName(own)
