@@ -132,7 +132,9 @@ def pagerank(
     ensure_reliable_checkpoints(spark)
     requested = list(by)
     g, by = _grouped(graph, requested)
-    g = g.select(*by, "src", "dst", F.col("weight").cast("double").alias("w"))
+    # Out-weights, edge shares and the vertex list all read the edges: build
+    # them once rather than decoding and aggregating the log three times.
+    g = g.select(*by, "src", "dst", F.col("weight").cast("double").alias("w")).transform(cut_lineage)
 
     out = (
         g.groupBy(*by, "src")

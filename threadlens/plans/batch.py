@@ -395,7 +395,8 @@ def communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = _graph(spark, data_dir)
+    # Both algorithms read the same network: aggregate it once.
+    g = _graph(spark, data_dir).transform(cut_lineage)
     return graph.user_metrics(graph.pagerank(g, GRAPH_ROUNDS), graph.communities(g, GRAPH_ROUNDS))
 
 
@@ -411,7 +412,7 @@ def top_influencers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def community_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members and internal and boundary reply weight per community."""
-    g = _graph(spark, data_dir)
+    g = _graph(spark, data_dir).transform(cut_lineage)
     return graph.community_sizes(graph.communities(g, GRAPH_ROUNDS), g)
 
 
