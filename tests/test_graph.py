@@ -108,3 +108,49 @@ def test_hot_vertex_split_gives_same_results(spark):
     assert split_ranks == pytest.approx(brute_pagerank(edges))
     split_labels = {r.id: r.community for r in graph.communities(frame, 10, hot_edges=3).collect()}
     assert split_labels == brute_labels(edges)
+
+
+def brute_bridges(labels, edges):
+    weight = defaultdict(int)
+    for s, d, w in edges:
+        weight[(s, d)] += w
+        weight[(d, s)] += w
+    out = {}
+    for user in {a for a, _ in weight}:
+        if user not in labels:
+            continue
+        pairs = [(b, w) for (a, b), w in weight.items() if a == user and b in labels]
+        total = sum(w for _, w in pairs)
+        crossing = [(b, w) for b, w in pairs if labels[b] != labels[user]]
+        cross = sum(w for _, w in crossing)
+        if pairs and cross > 0:
+            reached = {labels[b] for b, _ in crossing}
+            out[user] = (labels[user], total, cross, cross / total, len(reached))
+    return out
+
+
+def test_community_bridges_match_brute_force(spark):
+    edges = [("a", "b", 3), ("b", "a", 1), ("b", "c", 2), ("c", "d", 5), ("d", "e", 1), ("e", "c", 4)]
+    edges += [("a", "x", 7)]  # x has no community row: its edges are left out
+    labels = {"a": "a", "b": "a", "c": "c", "d": "c", "e": "e"}
+    frame = spark.createDataFrame(edges, GRAPH_SCHEMA)
+    label_frame = spark.createDataFrame(sorted(labels.items()), "id string, community string")
+    result = graph.community_bridges(label_frame, frame).collect()
+    got = {r.id: (r.community, r.total_weight, r.crossing_weight, r.crossing_share, r.other_communities) for r in result}
+    assert got == brute_bridges(labels, edges)
+    order = [(-r.crossing_weight, r.id) for r in result]
+    assert order == sorted(order)
+
+
+def test_sample_community_bridges_match_brute_force(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    g = batch.interaction_graph(spark, data_dir)
+    labels = graph.communities(g, 10)
+    got = {
+        r.id: (r.community, r.total_weight, r.crossing_weight, round(r.crossing_share, 9), r.other_communities)
+        for r in graph.community_bridges(labels, g).collect()
+    }
+    label_map = {r.id: r.community for r in labels.collect()}
+    edges = [(r.src, r.dst, r.weight) for r in g.collect()]
+    want = {k: (*v[:3], round(v[3], 9), v[4]) for k, v in brute_bridges(label_map, edges).items()}
+    assert got == want

@@ -77,3 +77,40 @@ def test_flatten_threads_any_depth(spark):
         [("p1", "a", 1, 1), ("p1", "b", 2, None)] * 2 + [("p1", f"d{i}", i + 1, 1) for i in range(12)] * 2
     )
     assert got == want
+
+
+def brute_summary(rows):
+    depth = brute_depth([(c, p, q) for c, p, q, _, _ in rows])
+    author, created = {}, {}
+    for cid, _, _, name, utc in rows:
+        if cid is None:
+            continue
+        created[cid] = min(created.get(cid, utc), utc)
+        if name not in (None, "", "None"):
+            author[cid] = min(author.get(cid, name), name)
+    trees = {}
+    for cid, (post_id, d, root) in depth.items():
+        if root is None:
+            continue
+        trees.setdefault(root, []).append((cid, post_id, d))
+    out = {}
+    for root, members in trees.items():
+        root_post = [p for c, p, d in members if d == 1][0]
+        utcs = [created[c] for c, _, _ in members]
+        people = {author[c] for c, _, _ in members if c in author}
+        out[root] = (root_post, len(members), max(d for _, _, d in members), len(people), min(utcs), max(utcs))
+    return out
+
+
+def test_thread_summary_against_brute_force(spark):
+    rows = [("r", "t3_p", "p", "ann", 10), ("a", "t1_r", "p", "bob", 12), ("b", "t1_a", "p", "ann", 15)]
+    rows += [("c", "t1_r", "p", "None", 11), ("d", "t1_c", "p", None, 30), ("e", "t1_d", "p", "", 9)]
+    rows += [("lone", "t3_q", "q", "cat", 5)]  # a top-level comment nobody answered
+    rows += [("x1", "t1_x2", "p", "dan", 1), ("x2", "t1_x1", "p", "eve", 2)]  # a loop: no tree
+    rows += [("a", "t1_r", "p", "abe", 14)]  # a repeated id: smallest author, earliest time
+    frame = spark.createDataFrame([(c, p, q, n, t, "b", 1, "s") for c, p, q, n, t in rows], COMMENT_SCHEMA)
+    result = threads.thread_summary(threads.thread_depth(frame), frame).collect()
+    got = {r.root_id: (r.post_id, r.comments, r.max_depth, r.participants, r.first_utc, r.last_utc) for r in result}
+    assert got == brute_summary(rows)
+    assert got["r"] == ("p", 6, 4, 2, 9, 30)
+    assert got["lone"] == ("q", 1, 1, 1, 5, 5)

@@ -303,3 +303,41 @@ def reciprocal_pairs(graph: DataFrame) -> DataFrame:
         .join(backward, ["user_a", "user_b"])
         .select("user_a", "user_b", "weight_ab", "weight_ba")
     )
+
+
+def community_bridges(labels: DataFrame, graph: DataFrame) -> DataFrame:
+    """Users whose reply weight reaches into communities other than their own.
+
+    A user's weight is the undirected weight of every reply sent or received;
+    it crosses a boundary when the other user's community differs. Only users
+    with some crossing weight are returned, the largest crossing weight first
+    (ties by id). Columns: id, community, total_weight, crossing_weight,
+    crossing_share, other_communities (distinct communities reached besides
+    the user's own).
+
+    The adjacency is aggregated per pair before the label joins, so the joins
+    carry one row per pair. A user adjacent to a large share of all users puts
+    many rows under one join key; the label side holds one row per user, so
+    adaptive execution can split that partition of the adjacency side.
+    """
+    own = labels.select(F.col("id").alias("a"), F.col("community").alias("ca"))
+    other = labels.select(F.col("id").alias("b"), F.col("community").alias("cb"))
+    tagged = undirected(graph).join(own, "a").join(other, "b")
+    crossing = F.col("ca") != F.col("cb")
+    per_user = tagged.groupBy("a", "ca").agg(
+        F.sum("w").alias("total_weight"),
+        F.sum(F.when(crossing, F.col("w")).otherwise(F.lit(0))).alias("crossing_weight"),
+        F.count_distinct(F.when(crossing, F.col("cb"))).alias("other_communities"),
+    )
+    return (
+        per_user.where(F.col("crossing_weight") > 0)
+        .select(
+            F.col("a").alias("id"),
+            F.col("ca").alias("community"),
+            F.col("total_weight").cast("bigint").alias("total_weight"),
+            F.col("crossing_weight").cast("bigint").alias("crossing_weight"),
+            (F.col("crossing_weight") / F.col("total_weight")).alias("crossing_share"),
+            "other_communities",
+        )
+        .orderBy(F.col("crossing_weight").desc(), F.col("id").asc())
+    )

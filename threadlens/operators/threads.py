@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.operators.edges import replies_to_comment
+from threadlens.operators.edges import is_real_name, replies_to_comment
 from threadlens.schemas import COMMENT_PREFIX
 from threadlens.session import cut_lineage, ensure_reliable_checkpoints
 
@@ -80,3 +80,36 @@ def thread_depth(comments: DataFrame) -> DataFrame:
         state = settled.unionByName(stepped).transform(cut_lineage)
 
     return state.select("id", "post_id", F.col("depth").cast("int").alias("depth"), "root_id")
+
+
+def thread_summary(depths: DataFrame, comments: DataFrame) -> DataFrame:
+    """Size, depth and participants of the reply tree under every top-level comment.
+
+    ``depths`` is the output of :func:`thread_depth`; comments whose chain is
+    broken (no root) belong to no tree. An id's author is the smallest real
+    author among its rows (null, empty and the missing-author marker are not
+    participants). A top-level comment with no replies is a tree of one.
+
+    Columns: root_id, post_id (the root's), comments (the root included),
+    max_depth (1 when nobody replied), participants (distinct real authors),
+    first_utc and last_utc (creation times of the earliest and latest comment).
+    The per-tree aggregation is map-side combined, so a tree that holds a
+    large share of all comments does not gather its raw rows in one task.
+    """
+    people = (
+        comments.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(
+            F.min(F.when(is_real_name(F.col("author")), F.col("author"))).alias("author"),
+            F.min("created_utc").alias("created_utc"),
+        )
+    )
+    members = depths.where(F.col("root_id").isNotNull()).join(people, "id", "left")
+    return members.groupBy("root_id").agg(
+        F.min_by("post_id", "depth").alias("post_id"),
+        F.count(F.lit(1)).alias("comments"),
+        F.max("depth").alias("max_depth"),
+        F.count_distinct("author").alias("participants"),
+        F.min("created_utc").alias("first_utc"),
+        F.max("created_utc").alias("last_utc"),
+    )

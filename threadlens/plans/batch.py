@@ -416,6 +416,12 @@ def community_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.community_sizes(graph.communities(g, GRAPH_ROUNDS), g)
 
 
+def community_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose reply weight crosses community boundaries, most crossing weight first."""
+    g = _graph(spark, data_dir).transform(cut_lineage)
+    return graph.community_bridges(graph.communities(g, GRAPH_ROUNDS), g)
+
+
 def reciprocal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of users who reply to each other."""
     return graph.reciprocal_pairs(_graph(spark, data_dir))
@@ -433,6 +439,12 @@ def thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads.thread_depth(_comments(spark, data_dir))
 
 
+def thread_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, depth and participants of the reply tree under every archived top-level comment."""
+    comments = _comments(spark, data_dir)
+    return threads.thread_summary(threads.thread_depth(comments), comments)
+
+
 # ----------------------------------------------------------------------------- sentiment
 
 
@@ -488,6 +500,17 @@ def sentiment_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return predictions
 
 
+def sentiment_model_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Held-out accuracy and per-label recall of the learned sentiment classifier.
+
+    Trains and applies the classifier as ``sentiment_model`` does, then scores
+    its predictions on the rated comments kept out of training.
+    """
+    predictions = sentiment_model(spark, data_dir, out_dir)
+    labels = learned.true_labels(read_table(spark, data_dir, "comment_ratings"))
+    return learned.held_out_report(predictions, labels)
+
+
 # ----------------------------------------------------------------------------- activity
 
 
