@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from threadlens.operators.edges import filter_edge_targets
 from threadlens.schemas import MISSING_AUTHOR
-from threadlens.session import cut_lineage, ensure_reliable_checkpoints
+from threadlens.session import RoundKeeper, cut_lineage, ensure_reliable_checkpoints
 
 _GROUP = "_group"
 
@@ -155,7 +155,8 @@ def pagerank(
     sizes = vertices.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).transform(cut_lineage)
 
     ranks = vertices.withColumn("rank", F.lit(1.0))
-    for _ in range(int(rounds)):
+    keeper = RoundKeeper(spark)
+    for step in range(int(rounds)):
         sender_ranks = ranks.select(*by, F.col("id").alias("src"), "rank")
         incoming = (
             _join_split(cold, hot_rows, hot, sender_ranks, [*by, "src"])
@@ -182,8 +183,8 @@ def pagerank(
                     + F.lit(damping) * (F.coalesce("incoming", F.lit(0.0)) + F.col("spread"))
                 ).alias("rank"),
             )
-            .transform(cut_lineage)
         )
+        ranks, _ = keeper.keep(ranks, final=step == int(rounds) - 1)
     return ranks.select(*requested, "id", F.col("rank").alias("pagerank"))
 
 
@@ -223,7 +224,8 @@ def communities(
     hot = _hot_keys(start.withColumnRenamed("id", "a"), [*by, "a"], "edges", hot_edges)
     cold, hot_rows = _split_hot(adjacency, [*by, "a"], [*by, "b"], hot)
     labels = start.select(*by, "id", "self_w", F.col("id").alias("label"))
-    for _ in range(int(rounds)):
+    keeper = RoundKeeper(spark)
+    for step in range(int(rounds)):
         neighbour_labels = labels.select(*by, F.col("id").alias("a"), "label")
         from_neighbours = _join_split(cold, hot_rows, hot, neighbour_labels, [*by, "a"]).select(
             *by, F.col("b").alias("id"), "label", F.col("w").alias("score")
@@ -236,10 +238,11 @@ def communities(
             .groupBy(*by, "id")
             .agg(F.min(F.struct((-F.col("score")).alias("neg"), F.col("label"))).alias("m"))
         )
-        labels = (
-            labels.select(*by, "id", "self_w")
-            .join(best.select(*by, "id", F.col("m.label").alias("label")), [*by, "id"])
-            .transform(cut_lineage)
+        labels, _ = keeper.keep(
+            labels.select(*by, "id", "self_w").join(
+                best.select(*by, "id", F.col("m.label").alias("label")), [*by, "id"]
+            ),
+            final=step == int(rounds) - 1,
         )
     return labels.select(*by, "id", F.col("label").alias("community"))
 

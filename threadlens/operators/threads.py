@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from threadlens.operators.edges import is_real_name, replies_to_comment
 from threadlens.schemas import COMMENT_PREFIX
-from threadlens.session import cut_lineage, ensure_reliable_checkpoints
+from threadlens.session import RoundKeeper, cut_lineage, ensure_reliable_checkpoints
 
 _PENDING, _DONE, _BROKEN = "pending", "done", "broken"
 
@@ -45,9 +45,13 @@ def thread_depth(comments: DataFrame) -> DataFrame:
         F.when(top, F.col("id")).alias("root_id"),
         F.when(top, F.lit(_DONE)).otherwise(F.lit(_PENDING)).alias("status"),
     ).transform(cut_lineage)
-    total = state.count()
+    sizes = state.agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(F.col("status") == _PENDING).alias("pending")
+    ).first()
+    total, pending_rows = sizes["total"], sizes["pending"]
 
-    while not state.where(F.col("status") == _PENDING).isEmpty():
+    keeper = RoundKeeper(spark)
+    while pending_rows:
         settled = state.where(F.col("status") != _PENDING)
         pending = state.where(F.col("status") == _PENDING)
         target = state.select(
@@ -77,8 +81,10 @@ def thread_depth(comments: DataFrame) -> DataFrame:
             F.when(status == _DONE, F.col("t_root")).alias("root_id"),
             status.alias("status"),
         )
-        state = settled.unionByName(stepped).transform(cut_lineage)
-
+        state, pending_rows = keeper.keep(
+            settled.unionByName(stepped), probe=lambda kept: kept.where(F.col("status") == _PENDING)
+        )
+    state = keeper.finish(state)
     return state.select("id", "post_id", F.col("depth").cast("int").alias("depth"), "root_id")
 
 
