@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from threadlens.operators import threads
 from threadlens.sources import raw
 
@@ -52,7 +54,8 @@ def test_depth_against_brute_force(spark):
     assert got["x1"] == ("p", None, None) and got["y2"] == ("p", None, None)
 
 
-def test_flatten_threads_any_depth(spark):
+@pytest.mark.parametrize("levels", [1, 3, raw.LEVELS_PER_PASS])
+def test_flatten_threads_any_depth(spark, levels):
     def comment(cid, replies=(), score=1):
         return {"id": cid, "parent_id": "t1_x", "author": "u", "body": "b", "created_utc": 1.5,
                 "score": score, "subreddit": {"display_name": "s"}, "replies": list(replies)}
@@ -71,7 +74,7 @@ def test_flatten_threads_any_depth(spark):
         ("p3", "[1, 2"),
         ("p4", "[]"),
     ]
-    flat = raw.flatten_threads(spark.createDataFrame(rows, "post_id string, replies string"))
+    flat = raw.flatten_threads(spark.createDataFrame(rows, "post_id string, replies string"), levels)
     got = sorted((r.post_id, r.id, r.depth, r.score) for r in flat.collect())
     want = sorted(
         [("p1", "a", 1, 1), ("p1", "b", 2, None)] * 2 + [("p1", f"d{i}", i + 1, 1) for i in range(12)] * 2
@@ -79,6 +82,36 @@ def test_flatten_threads_any_depth(spark):
     assert got == want
 
 
+def brute_flatten(threads_rows):
+    """(post_id, id, depth) of every comment, walking each reply tree in Python."""
+    out = []
+
+    def walk(post_id, replies, depth):
+        if not isinstance(replies, list) or any(not isinstance(c, (dict, type(None))) for c in replies):
+            return
+        for c in replies:
+            if c is not None:
+                out.append((post_id, c.get("id"), depth))
+                walk(post_id, c.get("replies"), depth + 1)
+
+    for post_id, text in threads_rows:
+        try:
+            tree = json.loads(text) if text is not None else None
+        except ValueError:
+            continue
+        walk(post_id, tree, 1)
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_flatten_threads_against_python_walk(spark, data_root, sample):
+    table = spark.read.parquet(f"{data_root}/{sample}/raw_threads.parquet")
+    want = brute_flatten([(r.post_id, r.replies) for r in table.select("post_id", "replies").collect()])
+    for levels in (2, raw.LEVELS_PER_PASS):
+        got = sorted(((r.post_id, r.id, r.depth) for r in raw.flatten_threads(table, levels).collect()), key=repr)
+        assert got == want
+
+
 def brute_summary(rows):
     depth = brute_depth([(c, p, q) for c, p, q, _, _ in rows])
     author, created = {}, {}
