@@ -82,6 +82,30 @@ def test_flatten_threads_any_depth(spark, levels):
     assert got == want
 
 
+@pytest.mark.parametrize("levels", [1, 2, raw.LEVELS_PER_PASS])
+def test_flatten_threads_odd_inner_replies(spark, levels):
+    # Made-up trees: inner replies given as "" (no replies), as an object, and as an
+    # array holding a null or a non-object.
+    def comment(cid, replies):
+        return {"id": cid, "parent_id": "t1_x", "author": "u", "body": "b", "created_utc": 1.0,
+                "score": 1, "subreddit": {"display_name": "s"}, "replies": replies}
+
+    tree = [
+        comment("a", ""),
+        comment("b", {"kind": "more"}),
+        comment("c", [None, comment("c1", "")]),
+        comment("d", [1, comment("d1", "")]),
+        comment("e", [comment("e1", [comment("e2", [comment("e3", "")])])]),
+        None,
+    ]
+    rows = [("p", json.dumps(tree))]
+    flat = raw.flatten_threads(spark.createDataFrame(rows, "post_id string, replies string"), levels)
+    got = sorted((r.id, r.depth) for r in flat.collect())
+    want = [("a", 1), ("b", 1), ("c", 1), ("c1", 2), ("d", 1), ("e", 1), ("e1", 2), ("e2", 3), ("e3", 4)]
+    assert got == want
+    assert sorted(brute_flatten(rows)) == sorted(("p", cid, depth) for cid, depth in want)
+
+
 def brute_flatten(threads_rows):
     """(post_id, id, depth) of every comment, walking each reply tree in Python."""
     out = []
