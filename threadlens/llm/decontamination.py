@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.session import new_work_dir
+from threadlens.llm.work_tables import small, stored
 from threadlens.sources.tables import read_table
 
 #: Words in a window; a shorter item is one window.
@@ -24,20 +24,6 @@ WINDOW = 10
 RAREST = 3
 #: Everything but ASCII digits and letters and non-ASCII characters parts words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Tables of up to so many short rows are sent to every executor; longer ones are shuffled.
-BROADCAST_ROWS = 200_000
-
-
-def small(frame: DataFrame) -> DataFrame:
-    """Mark a written table for broadcast if its row count allows that."""
-    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
-
-
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared folder and read it back."""
-    path = new_work_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
 
 
 def words(text: Column) -> Column:
