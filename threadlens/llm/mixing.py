@@ -63,9 +63,13 @@ def posteriors(buckets: Column, model: dict[str, list[float]]) -> Column:
         total = F.aggregate(buckets, F.lit(0.0), lambda seen, bucket: seen + F.get(table, bucket))
         return total / F.sqrt(F.greatest(F.size(buckets), F.lit(1))) + weights[-1]
 
+    def shares(logs: Column) -> Column:
+        odds = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
+        return F.transform(odds, lambda x: x / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b))
+
+    # As an argument of a lambda function the evidence is worked out once, not at each use.
     logs = F.array(*[evidence(weights) for weights in model.values()])
-    odds = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
-    return F.transform(odds, lambda x: x / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b))
+    return F.get(F.transform(F.array(logs), shares), F.lit(0))
 
 
 def memberships(documents: DataFrame, model: dict[str, list[float]]) -> DataFrame:
