@@ -82,7 +82,7 @@ def agreeing_starts(index: DataFrame, rare: DataFrame) -> DataFrame:
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """For each row of ``documents``, what it holds of ``benchmark`` (``item_id, text``).
 
-    Returns ``doc_id``; ``n_words``; ``hits``, the exact matches as ``start, length, item``
+    Returns ``document``, a hash of the row's id and text; ``doc_id``; ``n_words``; ``hits``, the exact matches as ``start, length, item``
     in words; ``near``, the items of which only the rare terms of a window agree. Texts
     without words, null ones too, hold nothing; so do items. Repeated items count once,
     repeated documents are reported each, and an empty benchmark finds nothing.
@@ -102,7 +102,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         return ascii_lower(F.array_join(there, " ")) == candidate["phrase"]
 
     exact = F.coalesce(F.filter("found", matches), F.array())
-    return texts.select("doc_id", F.size("words").alias("n_words"), "found", exact.alias("exact")).select(
+    return texts.select("document", "doc_id", F.size("words").alias("n_words"), "found", exact.alias("exact")).select(
+        "document",
         "doc_id",
         F.col("n_words").cast("long").alias("n_words"),
         F.transform("exact", lambda f: F.struct(f["start"], f["length"], f["item"])).alias("hits"),
@@ -126,6 +127,13 @@ def summarise(passages: DataFrame) -> DataFrame:
     )
 
 
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that hold no window of ``benchmark``, with all their columns."""
+    found = find_passages(documents, benchmark).where(F.size("hits") > 0).select("document").distinct()
+    held = stored(found, "contaminated").withColumnRenamed("document", "__document")
+    return documents.join(small(held), F.xxhash64("doc_id", "text") == F.col("__document"), "left_anti")
+
+
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """What all ``documents`` hold of the ``benchmark`` of a data folder."""
     return summarise(find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")))

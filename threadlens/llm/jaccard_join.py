@@ -222,6 +222,20 @@ def join_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     )
 
 
+def keep_one(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Of each component of similar documents the one with the smallest ``doc_id``, with all columns.
+
+    Texts without words stay. Of rows that repeat a ``doc_id`` and its text one stays; rows
+    without a ``doc_id`` stay all.
+    """
+    joined = stored(join_documents(documents, words, percent), "similar-documents")
+    dropped = stored(joined.where("component_id <> doc_id").select("doc_id").distinct(), "dropped")
+    repeated = stored(joined.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    kept = documents.join(small(dropped), "doc_id", "left_anti")
+    once = kept.join(small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(small(repeated), "doc_id", "left_anti").unionByName(once).select(*documents.columns)
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of ``documents`` that share 85 % of their four-word shingles."""
     return join_documents(read_table(spark, data_dir, "documents"), words=4, percent=85)

@@ -173,6 +173,12 @@ def train(spark: SparkSession, documents: DataFrame, data_dir: str) -> Model:
     return fit_documents(labelled_sample(documents, labels.select("doc_id", F.col("quality").alias("label"))))
 
 
+def keep_good(documents: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``documents`` that score at least ``threshold``, with their columns unchanged."""
+    row = F.struct(*documents.columns)
+    return score(documents.select(row.alias("row"), "text"), model).where(F.col("score") >= threshold).select("row.*")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every document.
 
