@@ -18,21 +18,21 @@ def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a, b``); a component's id is its smallest node.
 
     Links from a node to itself keep it in the result. Each round hangs nodes nearer to the
-    smallest one they reach; the rounds end when a round changes nothing, after about the
-    logarithm of the longest path.
+    smallest one they reach; the rounds end when every node hangs on one that hangs on no
+    other, after about the logarithm of the longest path.
     """
     links = stored(links.select("a", "b").distinct(), "links")
     nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    edges, before = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), None
+    edges = links.where("a <> b")
     while True:
         both = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).union(edges.select("b", "a"))
         larger = _to_smallest(both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))
         smaller = _to_smallest(larger.distinct())
         stars = smaller.select("other", "least").union(smaller.select("node", "least")).toDF("a", "b").where("a <> b")
         edges = stored(stars.distinct(), "stars")
-        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == before:
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds"))
+        ends = ends.union(edges.select("b", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+        if ends.where("hangs + holds > 1").isEmpty():
             break
-        before = now
-    hung = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+    hung = edges.toDF("node", "component")
     return nodes.join(hung, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

@@ -176,7 +176,8 @@ def link_sets(members: DataFrame, percent: int, task_sets: int = TASK_SETS) -> D
     heads = rare.groupBy("shingle").agg(F.min("set").alias("head"))
     clusters = stored(components(rare.join(heads, "shingle").select(F.col("set").alias("a"), F.col("head").alias("b"))), "clusters")
     sizes = clusters.groupBy("component").agg(F.count("*").alias("sets")).where("sets > 1")
-    bundles = (sizes.agg(F.sum("sets")).first()[0] or 0) // task_sets + 1
+    total, largest = sizes.agg(F.coalesce(F.sum("sets"), F.lit(0)), F.coalesce(F.max("sets"), F.lit(0))).first()
+    bundles = total // task_sets + 1
 
     placed = able.join(clusters.join(sizes, "component").withColumnRenamed("node", "set"), "set")
     shards = F.ceil(F.col("sets") / task_sets).cast("int")
@@ -186,7 +187,8 @@ def link_sets(members: DataFrame, percent: int, task_sets: int = TASK_SETS) -> D
     group = F.when(F.col("sets") > task_sets, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(bundles)))
     tasks = placed.select((F.col("sets") > task_sets).alias("split"), group.alias("task"), F.explode(pairs).alias("pair"), "set", "shingles")
     links = tasks.groupBy("split", "task", "pair").applyInArrow(_search_task(percent), "a long, b long")
-    return components(links)
+    # Tasks name whole components, unless a cluster was split among them.
+    return components(links) if largest > task_sets else links.toDF("node", "component")
 
 
 def join_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
