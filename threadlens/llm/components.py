@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm.work_tables import stored
 
 
 def _to_smallest(pairs: DataFrame) -> DataFrame:
-    """For rows ``node, other``: link each node and its others to the smallest of them."""
-    least = pairs.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
-    return pairs.join(least, "node")
+    """For rows ``node, other``: the smallest of each node and its others, beside every row."""
+    least = F.least(F.min("other").over(Window.partitionBy("node")), F.col("node"))
+    return pairs.withColumn("least", least)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).union(edges.select("b", "a"))
         larger = _to_smallest(both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))
-        smaller = _to_smallest(larger.distinct())
+        smaller = _to_smallest(larger)
         stars = smaller.select("other", "least").union(smaller.select("node", "least")).toDF("a", "b").where("a <> b")
         edges = stored(stars.distinct(), "stars")
         ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds"))

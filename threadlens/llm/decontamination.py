@@ -56,9 +56,9 @@ def rare_terms(windows: DataFrame, texts: DataFrame) -> DataFrame:
     Rarity is the number of times that all ``texts`` use the term; ties go by the term.
     """
     placed = windows.select("*", F.posexplode("terms").alias("offset", "term"))
-    terms = small(stored(placed.select("term").distinct(), "terms"))
-    uses = texts.select(F.explode(words(F.lower("text"))).alias("term")).join(terms, "term").groupBy("term").count()
-    ranked = placed.join(uses, "term", "left").groupBy("window", "item", "length", "phrase")
+    terms = placed.select("term").distinct()
+    uses = texts.select(F.explode(words(F.lower("text"))).alias("term")).join(small(terms, windows.count() * WINDOW), "term")
+    ranked = placed.join(uses.groupBy("term").count(), "term", "left").groupBy("window", "item", "length", "phrase")
     use = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "offset")
     rarest = ranked.agg(F.slice(F.sort_array(F.collect_list(use)), 1, RAREST).alias("rarest"))
     return rarest.select("*", F.size("rarest").alias("needed"), F.explode("rarest").alias("use")).select(
@@ -66,10 +66,11 @@ def rare_terms(windows: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def postings(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """The positional index of the given terms: ``term, document, position``."""
+def postings(texts: DataFrame, rare: DataFrame) -> DataFrame:
+    """The positional index of the terms in ``rare``: ``term, document, position``."""
     placed = texts.select("document", F.posexplode(words(F.lower("text"))).alias("position", "term"))
-    return placed.join(small(terms), "term").select("term", "document", "position")
+    terms = small(rare.select("term").distinct(), rare.count())
+    return placed.join(terms, "term").select("term", "document", "position")
 
 
 def agreeing_starts(index: DataFrame, rare: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("document"))
     windows = stored(cut_windows(benchmark), "windows")
     rare = stored(rare_terms(windows, texts), "rare-terms")
-    index = stored(postings(texts, stored(rare.select("term").distinct(), "terms")).dropDuplicates(), "postings")
+    index = stored(postings(texts, rare).distinct(), "postings")
     starts = agreeing_starts(index, rare)
     found = stored(starts.groupBy("document").agg(F.collect_list(F.struct("start", "length", "phrase", "item")).alias("found")), "candidates")
 

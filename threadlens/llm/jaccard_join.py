@@ -230,12 +230,14 @@ def keep_one(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     Texts without words stay. Of rows that repeat a ``doc_id`` and its text one stays; rows
     without a ``doc_id`` stay all.
     """
-    joined = stored(join_documents(documents, words, percent), "similar-documents")
-    dropped = stored(joined.where("component_id <> doc_id").select("doc_id").distinct(), "dropped")
-    repeated = stored(joined.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    kept = documents.join(small(dropped), "doc_id", "left_anti")
-    once = kept.join(small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(small(repeated), "doc_id", "left_anti").unionByName(once).select(*documents.columns)
+    joined = join_documents(documents, words, percent).where("doc_id is not null").groupBy("doc_id")
+    marked = joined.agg(F.max(F.col("component_id") != F.col("doc_id")).alias("__drop"), (F.count("*") > 1).alias("__repeated"))
+    marked = stored(marked.where("__drop or __repeated"), "similar-documents")
+    kept = documents.join(small(marked), "doc_id", "left").where("not coalesce(__drop, false)")
+    if not marked.where("__repeated and not __drop").isEmpty():
+        once = kept.where("__repeated").dropDuplicates(["doc_id", "text"])
+        kept = kept.where("not coalesce(__repeated, false)").unionByName(once)
+    return kept.select(*documents.columns)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,13 @@ from threadlens.session import new_work_dir
 BROADCAST_ROWS = 200_000
 
 
-def small(frame: DataFrame) -> DataFrame:
-    """Mark a written table for broadcast if its row count allows that."""
-    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+def small(frame: DataFrame, rows: int | None = None) -> DataFrame:
+    """Mark a table for broadcast if its number of rows allows that.
+
+    ``rows`` is a bound on that number where one is known; otherwise the table, which should
+    be a written one, is counted.
+    """
+    return F.broadcast(frame) if (frame.count() if rows is None else rows) <= BROADCAST_ROWS else frame
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
