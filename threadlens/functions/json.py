@@ -23,6 +23,19 @@ REASON_NOT_OBJECT = "not_object"
 KIND_OBJECT = "object"
 
 
+_STRICT = {"allowSingleQuotes": "false"}
+
+
+def _is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value.
+
+    Spark's parser stops after the first value, so trailing text would pass. As the first
+    of two array elements, the value has to end where the text does.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _STRICT)
+    return F.coalesce(F.size(pair) == 2, F.lit(False))
+
+
 def value_kind(value: Column) -> Column:
     """Classify a binary message value.
 
@@ -35,24 +48,24 @@ def value_kind(value: Column) -> Column:
         F.when(value.isNull(), F.lit(REASON_NULL))
         .when(F.length(value) == 0, F.lit(REASON_EMPTY))
         .when(~F.is_valid_utf8(value), F.lit(REASON_MALFORMED))
+        .when(~_is_json(text), F.lit(REASON_MALFORMED))
         .when(F.json_object_keys(text).isNotNull(), F.lit(KIND_OBJECT))
-        .when(F.try_parse_json(text).isNotNull(), F.lit(REASON_NOT_OBJECT))
-        .otherwise(F.lit(REASON_MALFORMED))
+        .otherwise(F.lit(REASON_NOT_OBJECT))
     )
 
 
 def decode_object(value: Column, schema: StructType) -> Column:
     """Decode a binary JSON value into a struct of ``schema``, or null.
 
-    The value is parsed once. A clean parse is an object; only rows that Spark
-    flags as imperfect (a mistyped field, or not an object at all) pay for a
-    second look that tells the two apart. Invalid UTF-8 never decodes.
+    A clean parse of well-formed JSON is an object; only rows that Spark flags as
+    imperfect (a mistyped field, or not an object at all) pay for another look that
+    tells the two apart. Invalid UTF-8 and malformed JSON never decode.
     """
     text = value.cast("string")
     with_marker = StructType(list(schema.fields) + [StructField(_CORRUPT, StringType())])
-    parsed = F.from_json(text, with_marker, {"columnNameOfCorruptRecord": _CORRUPT})
+    parsed = F.from_json(text, with_marker, {"columnNameOfCorruptRecord": _CORRUPT, **_STRICT})
     clean = parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    is_object = F.is_valid_utf8(value) & (clean | F.json_object_keys(text).isNotNull())
+    is_object = F.is_valid_utf8(value) & _is_json(text) & (clean | F.json_object_keys(text).isNotNull())
     return F.when(is_object, F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields]))
 
 

@@ -23,10 +23,6 @@ from threadlens.sources.tables import read_lexicon, read_table, stream_table
 from threadlens.streaming import archive, dedup, edges, live, trends
 from threadlens.streaming.sinks import append_parquet, await_all, read_batches
 
-# An end-of-log mark: later than any event, so every open window closes.
-END_OF_LOG = "9999-01-01 00:00:00"
-
-
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return out_dir or new_work_dir(spark, name)
 
@@ -160,9 +156,9 @@ def comment_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 def keyword_trend_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily flagged-comment counts over the comment stream, closed at the end of the log.
 
-    The stream first runs over the whole log; an end-of-log mark is then
-    added to the job's mark folder and the query resumes from its checkpoint,
-    which closes and appends the last open days.
+    The stream first runs over the whole log; an end-of-log mark, just late enough to
+    close the last day, is then added to the job's mark folder and the query resumes from
+    its checkpoint, which appends the days still open. Later days can follow in new files.
     """
     base = _out(spark, "keyword-trend-stream", out_dir)
     marks_dir = f"{base}/marks"
@@ -177,6 +173,9 @@ def keyword_trend_stream(spark: SparkSession, data_dir: str, out_dir: str | None
         await_all([append_parquet(trend, f"{base}/data", f"{base}/checkpoint", "keyword_trend")])
 
     run()
-    spark.sql(f"SELECT TIMESTAMP'{END_OF_LOG}' AS event_time").write.mode("append").parquet(marks_dir)
+    log = decode_comments(read_table(spark, data_dir, "comment_messages"))
+    last = log.select(F.max(trends.event_time(F.col("created_utc"))).alias("last"))
+    closed = F.date_trunc("day", "last") + F.expr(f"interval 1 day + interval {trends.LATENESS} + interval 1 second")
+    last.select(closed.alias("event_time")).write.mode("append").parquet(marks_dir)
     run()
     return spark.read.parquet(f"{base}/data")

@@ -32,17 +32,16 @@ def stream_table(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read a single-file table of a data folder as a file stream.
+    """Read a table of a data folder as a file stream, be it one file or a folder of parts.
 
-    The folder may hold other tables, so the stream lists the folder and keeps
-    only the file named like the table. Continuous feeds land in their own
-    folder and are read with :func:`stream_folder`.
+    The path is written as a pattern because a file stream takes a plain path for a folder.
+    Continuous feeds land in their own folder and are read with :func:`stream_folder`.
     """
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
 
 
 def stream_folder(

@@ -8,7 +8,7 @@ checkpoint make a restart neither lose nor repeat a window.
 A finite log ends with its last windows still open. ``close_marks`` is an
 optional stream of end-of-log marks (rows with an ``event_time``): a mark moves
 the watermark forward without being counted, which closes and emits every open
-window. A mark far in the future closes the stream for good.
+window. A mark also makes everything older than it, less the delay, too late to count.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ from threadlens.operators.keywords import comment_is_flagged
 # Event times a timestamp can hold (years 0001 to 9999).
 _FIRST, _LAST = -62_135_596_800, 253_402_300_799
 
+# How far behind the latest event a record may be and still count.
+LATENESS = "2 days"
+
 
 def event_time(seconds: F.Column) -> F.Column:
     return F.when(seconds.between(_FIRST, _LAST), F.timestamp_seconds(seconds))
@@ -32,7 +35,7 @@ def event_time(seconds: F.Column) -> F.Column:
 def keyword_trend_stream(
     comments: DataFrame,
     terms: Sequence[str],
-    delay: str = "2 days",
+    delay: str = LATENESS,
     close_marks: DataFrame | None = None,
     turkish: bool = False,
 ) -> DataFrame:
@@ -52,8 +55,8 @@ def keyword_trend_stream(
     return (
         rows.where(F.col("event_time").isNotNull())
         .withWatermark("event_time", delay)
-        .where(~F.col("mark"))
         .groupBy(F.window("event_time", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("total"), F.count_if("hit").alias("flagged"))
+        .agg(F.count_if(~F.col("mark")).alias("total"), F.count_if("hit").alias("flagged"))
+        .where("total > 0")  # marks only move the watermark
         .select(utc_day(broker_seconds(F.col("w.start"))).alias("bucket"), "total", "flagged")
     )
