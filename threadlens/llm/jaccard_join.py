@@ -117,15 +117,10 @@ def search(sizes: np.ndarray, owners: np.ndarray, shingles: np.ndarray, percent:
     lengths = np.diff(starts)
     by_set = np.split(list_of[np.argsort(owners, kind="stable")], np.cumsum(sizes)[:-1])
 
-    parent = np.arange(n)
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = i = parent[parent[i]]
-        return i
-
+    component, is_open = np.arange(n), lengths > 1
     for i in range(n):
-        lists = by_set[i][lengths[by_set[i]] > 1]
+        # Lists within the set's own component can't add to it, which keeps large groups cheap.
+        lists = by_set[i][is_open[by_set[i]]]
         # The partner is no smaller, so the union has the size of both less the overlap.
         least = -(-2 * percent * int(sizes[i]) // (100 + percent))
         if len(lists) < least:
@@ -135,17 +130,19 @@ def search(sizes: np.ndarray, owners: np.ndarray, shingles: np.ndarray, percent:
         short, long_ = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
         counts = np.bincount(np.concatenate([listed[starts[x] : starts[x + 1]] for x in short]), minlength=n)
         partners = np.flatnonzero(counts >= least - n_long)
-        partners = partners[partners > i]
+        partners = partners[(partners > i) & (component[partners] != component[i])]
         overlap = counts[partners]
         for x in long_ if len(partners) else ():
             members = listed[starts[x] : starts[x + 1]]
             at = np.searchsorted(members, partners)
             overlap = overlap + (members[np.minimum(at, len(members) - 1)] == partners)
         linked = partners[100 * overlap >= percent * (sizes[i] + sizes[partners] - overlap)]
-        for j in linked.tolist():
-            a, b = root(i), root(j)
-            parent[max(a, b)] = min(a, b)
-    return np.array([root(i) for i in range(n)], np.int64)
+        if len(linked):
+            joined = np.unique(component[np.r_[i, linked]])
+            component[np.isin(component, joined)] = joined[0]
+            for x in lists:
+                is_open[x] = (component[listed[starts[x] : starts[x + 1]]] != joined[0]).any()
+    return component
 
 
 def _search_task(percent: int):
