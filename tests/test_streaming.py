@@ -5,7 +5,12 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from threadlens.operators.activity import approx_daily_users
 from threadlens.plans import batch, streams
+from threadlens.streaming.sinks import await_all, for_each_batch
 
 
 def rows(frame):
@@ -44,3 +49,22 @@ def test_live_reply_edges_equal_batch_edges(spark, data_root, tmp_path):
     streamed = streams.live_reply_edges(spark, data_dir, str(tmp_path / "edges"))
     cols = ["src", "dst", "weight", "ts", "post_id"]
     assert rows(streamed.select(cols)) == rows(batch.reply_edges(spark, data_dir).select(cols))
+
+
+def test_first_failure_ends_the_wait(spark, tmp_path):
+    def fail(batch, batch_id):
+        raise ValueError("broken sink")
+
+    ticks = spark.readStream.format("rate").load()
+    endless = {"processingTime": "1 second"}
+    healthy = for_each_batch(ticks, lambda batch, batch_id: None, str(tmp_path / "healthy"), trigger=endless)
+    broken = for_each_batch(ticks, fail, str(tmp_path / "broken"), trigger=endless)
+    with pytest.raises(StreamingQueryException, match="broken sink"):
+        await_all([healthy, broken])
+    assert not healthy.isActive
+
+
+def test_daily_users_leave_out_missing_authors_only(spark):
+    rows = [("ann", 0), ("ann", 5), ("", 9), ("None", 9), (None, 9), ("bo", None)]
+    found = approx_daily_users(spark.createDataFrame(rows, "author string, created_utc long")).collect()
+    assert [row["users"] for row in found] == [2]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.time import broker_seconds, utc_day
-from threadlens.operators.edges import filter_edge_targets, is_real_name
+from threadlens.operators.edges import filter_edge_targets
 from threadlens.operators.keywords import comment_is_flagged, post_is_flagged
 from threadlens.schemas import MISSING_AUTHOR
 
@@ -168,9 +168,9 @@ def late_arrivals(logs: Sequence[tuple[DataFrame, str]]) -> DataFrame:
 
 
 def approx_daily_users(comments: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct real commenting authors per UTC day (HyperLogLog++)."""
+    """Estimated distinct commenting authors per UTC day (HyperLogLog++), missing authors aside."""
     return (
-        comments.where(F.col("created_utc").isNotNull() & is_real_name(F.col("author")))
+        comments.where(F.col("created_utc").isNotNull() & (F.col("author") != MISSING_AUTHOR))
         .groupBy(utc_day(F.col("created_utc")).alias("day"))
         .agg(F.approx_count_distinct("author", relative_error).alias("users"))
     )

@@ -73,20 +73,20 @@ def for_each_batch(
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait for every query to end and raise the first failure."""
-    for query in queries:
-        query.awaitTermination()
-        failure = query.exception()
-        if failure is not None:
-            raise RuntimeError(f"streaming query {query.name or query.id} failed: {failure}")
-
-
-def await_any(spark: SparkSession, queries: Iterable[StreamingQuery]) -> None:
-    """Block until any query ends; raise its failure, if it failed."""
-    spark.streams.awaitAnyTermination()
-    for query in queries:
-        if not query.isActive and query.exception() is not None:
-            raise RuntimeError(f"streaming query {query.name or query.id} failed: {query.exception()}")
+    """Wait for every query to end.
+
+    The first failure is raised as soon as it happens; the other queries are stopped
+    then, so that the job can be restarted on the same checkpoints.
+    """
+    queries = list(queries)
+    waiting = queries
+    try:
+        while waiting:
+            waiting = [query for query in waiting if not query.awaitTermination(0.2)]
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
