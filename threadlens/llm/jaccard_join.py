@@ -1,8 +1,7 @@
 """Similarity join of documents on the Jaccard similarity of their word shingles.
 
 Two documents link when their shingle sets overlap enough; linked documents form
-components. The join finds every link between different texts that its components need,
-without comparing all pairs:
+components. The join finds every link between different texts, without comparing all pairs:
 
 1. Equal sets collapse into one.
 2. Sets that can't link to any other are dropped. Two similar sets share several of their
@@ -11,10 +10,11 @@ without comparing all pairs:
 3. The rest falls into clusters of sets that share a rare shingle, as all linked sets do.
 4. Each cluster is searched through inverted lists, with the overlap that a link requires:
    short lists are merged and counted, and only sets with enough occurrences there are
-   looked up in the long lists by binary search. Clusters too large for one task are split
-   into shards, and each pair of shards is searched.
+   looked up in the long lists by binary search, or by merging these too where most of
+   their sets are looked up. Clusters too large for one task are split into shards; each
+   shard is searched, and each pair of shards for links between the two.
 
-Hashes of 64 bits stand for words, shingles and sets.
+Hashes of 64 bits stand for words, shingles, sets and texts.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ from threadlens.sources.tables import read_table
 TASK_SETS = 2_000
 #: Cost of a binary search against that of merging one entry; sets the number of long lists.
 PROBE_COST = 0.1
+#: Long lists are merged when they have fewer entries than this for each binary search saved.
+MERGED_PER_PROBE = 10
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -82,9 +84,10 @@ def _outline(words: int, percent: int):
                 sizes.append(n)
                 hashes.append(set_hash(found) if n else None)
                 marks.append(found[: n - required(n, percent) + 1 + n // 20])
+            kept = ["doc_id", "document", "wording"]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(hashes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(marks, pa.list_(pa.int64()))],
-                ["doc_id", "set", "size", "marks"],
+                [*map(batch.column, kept), pa.array(hashes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(marks, pa.list_(pa.int64()))],
+                [*kept, "set", "size", "marks"],
             )
 
     return run
@@ -95,54 +98,71 @@ def _spell(words: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            given = batch.column("set").to_pylist()
-            found = [(h, x) for h, x in zip(given, shingle_sets(batch.column("text"), words)) if len(x) and set_hash(x) == h]
-            columns = [pa.array([h for h, _ in found], pa.int64()), pa.array([x for _, x in found], pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["set", "shingles"])
+            given = zip(batch.column("set").to_pylist(), batch.column("texts").to_pylist())
+            found = [(h, n, x) for (h, n), x in zip(given, shingle_sets(batch.column("text"), words)) if len(x) and set_hash(x) == h]
+            kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)], ["set", "texts", "shingles"])
 
     return run
 
 
-def search(sizes: np.ndarray, owners: np.ndarray, shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The component of each set, given as set numbers and shingles; sets come in order of size.
+def search(
+    sizes: np.ndarray, owners: np.ndarray, shingles: np.ndarray, percent: int, texts: np.ndarray, sides: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The component of each set, and how many texts of other sets it links to.
+
+    Sets are given as set numbers and shingles, in order of size; ``texts`` says how many
+    texts share each. If ``sides`` has zeros and ones, only sets of different sides link.
 
     Every set looks for partners among the larger ones. With t common shingles required, a
     partner missing from all short lists can't reach t through fewer than t long lists.
     """
-    n = len(sizes)
-    order = np.lexsort((owners, shingles))
-    listed, starts = owners[order], np.r_[0, np.flatnonzero(np.diff(shingles[order])) + 1, len(order)]
-    list_of = np.empty(len(order), np.int64)
-    list_of[order] = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    lengths = np.diff(starts)
-    by_set = np.split(list_of[np.argsort(owners, kind="stable")], np.cumsum(sizes)[:-1])
-
-    component, is_open = np.arange(n), lengths > 1
+    n, two_sided = len(sizes), int(sides.min() != sides.max())
+    lists_of = np.unique(shingles, return_inverse=True)[1]
+    if two_sided:
+        lists_of = 2 * lists_of + sides[owners]
+    listed = owners[np.lexsort((owners, lists_of))]
+    ends = np.cumsum(np.bincount(lists_of, minlength=lists_of.max() + 2))
+    heads = np.r_[0, ends[:-1]]
+    by_set = np.split(lists_of[np.argsort(owners, kind="stable")], np.cumsum(sizes)[:-1])
+
+    def merged(lists: np.ndarray) -> np.ndarray:
+        parts = [listed[a:b] for a, b in zip(heads[lists].tolist(), ends[lists].tolist())]
+        return np.bincount(np.concatenate(parts), minlength=n)
+
+    component, links = np.arange(n), np.zeros(n, np.int64)
     for i in range(n):
-        # Lists within the set's own component can't add to it, which keeps large groups cheap.
-        lists = by_set[i][is_open[by_set[i]]]
+        heads[by_set[i]] += 1  # the set leaves its lists, so they hold only later ones
+        lists = by_set[i] ^ two_sided
+        lengths = ends[lists] - heads[lists]
         # The partner is no smaller, so the union has the size of both less the overlap.
         least = -(-2 * percent * int(sizes[i]) // (100 + percent))
-        if len(lists) < least:
+        if np.count_nonzero(lengths) < least:
             continue
-        lists = lists[np.argsort(lengths[lists], kind="stable")]
-        n_long = min(least - 1, int(least / (PROBE_COST * np.log2(lengths[lists[-1]]) + 1)))
-        short, long_ = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
-        counts = np.bincount(np.concatenate([listed[starts[x] : starts[x + 1]] for x in short]), minlength=n)
+        order = np.argsort(lengths, kind="stable")[np.count_nonzero(lengths == 0) :]
+        lists, lengths = lists[order], lengths[order]
+        n_long = min(least - 1, int(least / (PROBE_COST * np.log2(lengths[-1]) + 1)))
+        n_short = len(lists) - n_long
+        counts = merged(lists[:n_short])
         partners = np.flatnonzero(counts >= least - n_long)
-        partners = partners[(partners > i) & (component[partners] != component[i])]
-        overlap = counts[partners]
-        for x in long_ if len(partners) else ():
-            members = listed[starts[x] : starts[x + 1]]
-            at = np.searchsorted(members, partners)
-            overlap = overlap + (members[np.minimum(at, len(members) - 1)] == partners)
+        if not len(partners):
+            continue
+        if n_long and lengths[n_short:].sum() < MERGED_PER_PROBE * n_long * len(partners):
+            overlap = (counts + merged(lists[n_short:]))[partners]
+        else:
+            overlap = counts[partners]
+            for x in lists[n_short:]:
+                members = listed[heads[x] : ends[x]]
+                at = np.searchsorted(members, partners)
+                overlap = overlap + (members[np.minimum(at, len(members) - 1)] == partners)
         linked = partners[100 * overlap >= percent * (sizes[i] + sizes[partners] - overlap)]
         if len(linked):
+            links[i] += texts[linked].sum()
+            links[linked] += texts[i]
             joined = np.unique(component[np.r_[i, linked]])
-            component[np.isin(component, joined)] = joined[0]
-            for x in lists:
-                is_open[x] = (component[listed[starts[x] : starts[x + 1]]] != joined[0]).any()
-    return component
+            if len(joined) > 1:
+                component[np.isin(component, joined)] = joined[0]
+    return component, links
 
 
 def _search_task(percent: int):
@@ -150,23 +170,26 @@ def _search_task(percent: int):
         sets = table.column("shingles").combine_chunks()
         sizes = np.diff(sets.offsets.to_numpy())
         order = np.argsort(sizes, kind="stable")
-        sets = sets.take(pa.array(order))
-        ids = table.column("set").to_numpy()[order]
-        found = search(sizes[order], np.repeat(np.arange(len(ids)), sizes[order]), sets.flatten().to_numpy(), percent)
-        return pa.table({"a": ids, "b": ids[found]})
+        sets, sizes = sets.take(pa.array(order)), sizes[order].astype(np.int64)
+        ids, texts, sides = (table.column(name).to_numpy()[order] for name in ("set", "texts", "side"))
+        found, links = search(sizes, np.repeat(np.arange(len(ids)), sizes), sets.flatten().to_numpy(), percent, texts, sides)
+        return pa.table({"a": ids, "b": ids[found], "links": links})
 
     return run
 
 
 def link_sets(members: DataFrame, percent: int, task_sets: int = TASK_SETS) -> DataFrame:
-    """``node, component`` of sets (``set, shingles``) that may link; lone sets may be missing."""
+    """``node, component, links`` of sets (``set, texts, shingles``) that may link; lone sets may be missing.
+
+    ``links`` counts the texts of other sets that a set links to; ``texts`` share a set.
+    """
     shingles = members.select("set", F.explode("shingles").alias("shingle"))
     uses = shingles.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
     shared = shingles.join(uses, "shingle").groupBy("set").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("shared"))
     needed = F.ceil(F.size("shingles") * percent / 100)
     # The rarest shingles, as many as a linked set can't all lack; unshared ones come first.
     rare = F.slice("shared", 1, (F.size("shared") - needed + 1).cast("int"))
-    able = members.join(shared, "set").where(F.size("shared") >= needed).select("set", "shingles", rare["shingle"].alias("rare"))
+    able = members.join(shared, "set").where(F.size("shared") >= needed).select("set", "texts", "shingles", rare["shingle"].alias("rare"))
     able = stored(able, "similar-sets")
 
     rare = able.select("set", F.explode("rare").alias("shingle"))
@@ -179,45 +202,58 @@ def link_sets(members: DataFrame, percent: int, task_sets: int = TASK_SETS) -> D
     placed = able.join(clusters.join(sizes, "component").withColumnRenamed("node", "set"), "set")
     shards = F.ceil(F.col("sets") / task_sets).cast("int")
     mine = F.pmod(F.xxhash64("set"), shards)
-    pairs = F.transform(F.sequence(F.lit(0), shards - 1), lambda other: F.struct(F.least(mine, other).alias("x"), F.greatest(mine, other).alias("y")))
+    # A pair of shards is searched for links between them; those within a shard are found once, in its own task.
+    pairs = F.transform(
+        F.sequence(F.lit(0), shards - 1),
+        lambda other: F.struct(F.least(mine, other).alias("x"), F.greatest(mine, other).alias("y"), (mine > other).cast("long").alias("side")),
+    )
     # Small clusters share a task; sets of different clusters have no rare shingle in common.
     group = F.when(F.col("sets") > task_sets, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(bundles)))
-    tasks = placed.select((F.col("sets") > task_sets).alias("split"), group.alias("task"), F.explode(pairs).alias("pair"), "set", "shingles")
-    links = tasks.groupBy("split", "task", "pair").applyInArrow(_search_task(percent), "a long, b long")
+    tasks = placed.select((F.col("sets") > task_sets).alias("split"), group.alias("task"), F.explode(pairs).alias("pair"), "set", "texts", "shingles")
+    tasks = tasks.select("split", "task", "pair.*", "set", "texts", "shingles")
+    found = tasks.groupBy("split", "task", "x", "y").applyInArrow(_search_task(percent), "a long, b long, links long")
     # Tasks name whole components, unless a cluster was split among them.
-    return components(links) if largest > task_sets else links.toDF("node", "component")
+    if largest <= task_sets:
+        return found.toDF("node", "component", "links")
+    found = stored(found, "found-links")
+    return components(found).join(found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")), "node")
 
 
 def join_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``documents``.
+    """``doc_id, n_shingles, component_id, n_links`` for every row of ``documents``.
 
     Documents link when ``100 * intersection >= percent * union`` of their shingles of
     ``words`` lower-cased words. ``component_id`` is the smallest ``doc_id`` reachable by
-    links, itself included. Texts without words, null ones too, have no shingles and link
-    to nothing. Repeated rows are reported each; a null ``doc_id`` never names a component
+    links, itself included. ``n_links`` counts the different texts that a document's text
+    links to, but not copies of itself. Texts without words, null ones too, have no shingles
+    and link to nothing. Repeated rows are reported each; a null ``doc_id`` never names a component
     that has another. Other columns are ignored.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
-    texts = documents.select("doc_id", "text")
-    outlines = stored(texts.mapInArrow(_outline(words, percent), f"doc_id {kind}, set long, size long, marks array<long>"), "outlines")
-    sets = outlines.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("marks").alias("marks"))
+    texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("document"), F.xxhash64("text").alias("wording"))
+    columns = f"doc_id {kind}, document long, wording long, set long, size long, marks array<long>"
+    outlines = stored(texts.mapInArrow(_outline(words, percent), columns), "outlines")
+    worded = outlines.where("size > 0").groupBy("set")
+    outlined = worded.agg(F.first("size").alias("size"), F.first("marks").alias("marks"))
+    sets = stored(worded.agg(F.min("doc_id").alias("doc_id"), F.min("document").alias("document"), F.count_distinct("wording").alias("texts")), "sets")
 
     # Linked sets share at least as many marks as the smaller of them has beyond its first ones.
-    marks = sets.select("set", "size", F.explode("marks").alias("mark")).repartition("mark")
+    marks = outlined.select("set", "size", F.explode("marks").alias("mark")).repartition("mark")
     common = marks.groupBy("mark").agg(F.count("*").alias("uses")).where("uses > 1").select("mark")
     seen = marks.join(common, "mark").groupBy("set").agg(F.count("*").alias("seen"), F.first("size").alias("size"))
     least = F.floor(F.ceil(F.col("size") * percent / 100) / 20) + 1
-    maybe = stored(seen.where(F.col("seen") >= least).select("set").join(sets.select("set", "doc_id"), "set"), "candidates")
+    maybe = stored(seen.where(F.col("seen") >= least).select("set").join(sets.select("set", "document", "texts"), "set"), "candidates")
 
-    spelled = texts.join(small(maybe), "doc_id").select("set", "text").mapInArrow(_spell(words), "set long, shingles array<long>")
-    linked = link_sets(stored(spelled.dropDuplicates(["set"]), "sets"), percent)
+    spelled = texts.join(small(maybe), "document").select("set", "texts", "text").mapInArrow(_spell(words), "set long, texts long, shingles array<long>")
+    linked = link_sets(stored(spelled.dropDuplicates(["set"]), "spelled-sets"), percent)
 
-    grouped = sets.select("set", "doc_id").join(linked.withColumnRenamed("node", "set"), "set", "left")
-    grouped = stored(grouped.select("set", "doc_id", F.coalesce("component", "set").alias("component")), "components")
+    grouped = sets.join(linked.withColumnRenamed("node", "set"), "set", "left")
+    n_links = F.col("texts") - 1 + F.coalesce("links", F.lit(0))
+    grouped = stored(grouped.select("set", "doc_id", F.coalesce("component", "set").alias("component"), n_links.alias("n_links")), "components")
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("set", "component_id")
+    named = grouped.join(smallest, "component").select("set", "component_id", "n_links")
     return outlines.join(named, "set", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
@@ -238,5 +274,5 @@ def keep_one(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Components of ``documents`` that share 85 % of their four-word shingles."""
+    """Components and links of ``documents`` that share 85 % of their four-word shingles."""
     return join_documents(read_table(spark, data_dir, "documents"), words=4, percent=85)
