@@ -4,15 +4,15 @@ A benchmark item is cut into windows of consecutive words. For each window the t
 are rarest in the training documents stand for it: only their postings (term, document,
 position) are stored. A posting, less the term's offset in the window, says where the
 window would start; a start on which all of these terms agree is a candidate, and its words
-are then compared one by one. Candidates that agree on the rare terms but not on every word
-are reported as near matches.
+are then compared one by one. Where words differ, or most of the rare terms imply starts a
+few words apart, as words were put in, left out or replaced, the passage is a near match.
 
 All work is done by Spark SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm.work_tables import small, stored
@@ -22,6 +22,8 @@ from threadlens.sources.tables import read_table
 WINDOW = 10
 #: Terms that stand for a window.
 RAREST = 3
+#: Words by which the starts that rare terms imply may differ in a near match.
+SLACK = 3
 #: Everything but ASCII digits and letters and non-ASCII characters parts words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -73,19 +75,39 @@ def postings(texts: DataFrame, rare: DataFrame) -> DataFrame:
     return placed.join(terms, "term").select("term", "document", "position")
 
 
-def agreeing_starts(index: DataFrame, rare: DataFrame) -> DataFrame:
-    """``document, start, window, ...``: where all rare terms of a window stand at their offsets."""
-    starts = index.join(rare, "term").withColumn("start", F.col("position") - F.col("offset")).where("start >= 0")
-    agreed = starts.groupBy("document", "window", "start").agg(F.count("*").alias("found"), *[F.first(c).alias(c) for c in ("item", "length", "phrase", "needed")])
-    return agreed.where("found = needed").select("document", "start", "length", "phrase", "item")
+def likely_starts(index: DataFrame, rare: DataFrame) -> DataFrame:
+    """``document, window, start, spread``: where rare terms of a window stand about as they do in it.
+
+    Either all of them imply the same start, or more than half of them imply starts that
+    differ by ``spread`` words, ``SLACK`` at most; the smallest is then given. A start is left
+    out if all terms agree on another one so close to it.
+    """
+    terms = rare.select("term", "offset", "window", "needed")
+    # Dealing out postings by document is enough for the windows, and they are far fewer than their starts.
+    starts = index.repartition("document").join(small(terms), "term").select("document", "window", "needed", "offset", "position", (F.col("position") - F.col("offset")).alias("start"))
+    in_order = Window.partitionBy("document", "window").orderBy("start")
+    here, ahead, around = in_order.rangeBetween(0, 0), in_order.rangeBetween(0, SLACK), in_order.rangeBetween(-SLACK, SLACK)
+
+    # Most terms stand alone, which two neighbours tell at less cost than counting.
+    gaps = starts.select("*", (F.col("start") - F.lag("start").over(in_order)).alias("before"), (F.lead("start").over(in_order) - F.col("start")).alias("after"))
+    close = gaps.where((F.col("needed") == 1) | (F.col("before") <= SLACK) | (F.col("after") <= SLACK))
+    found = F.least(F.size(F.collect_set("offset").over(ahead)), F.size(F.collect_set("position").over(ahead)))
+    counted = close.select(
+        "document", "window", "start",
+        (F.count("*").over(here) == F.col("needed")).alias("agreed"),
+        (2 * found > F.col("needed")).alias("most"),
+        (F.max("start").over(ahead) - F.col("start")).alias("spread"),
+    )
+    judged = counted.withColumn("agreed_near", F.max("agreed").over(around)).where("agreed or (most and not agreed_near)")
+    return judged.select("document", "window", "start", F.when(F.col("agreed"), 0).otherwise(F.col("spread")).alias("spread")).distinct()
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """For each row of ``documents``, what it holds of ``benchmark`` (``item_id, text``).
 
     Returns ``document``, a hash of the row's id and text; ``doc_id``; ``n_words``; ``hits``, the exact matches as ``start, length, item``
-    in words; ``near``, the items of which only the rare terms of a window agree. Texts
-    without words, null ones too, hold nothing; so do items. Repeated items count once,
+    in words; ``near``, the near matches in the same form. Texts without words, null ones too,
+    hold nothing; so do items. Repeated items count once,
     repeated documents are reported each, and an empty benchmark finds nothing.
     """
     # Documents that share a hash share candidates, which are compared word by word anyway.
@@ -93,27 +115,32 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = stored(cut_windows(benchmark), "windows")
     rare = stored(rare_terms(windows, texts), "rare-terms")
     index = stored(postings(texts, rare).distinct(), "postings")
-    starts = agreeing_starts(index, rare)
-    found = stored(starts.groupBy("document").agg(F.collect_list(F.struct("start", "length", "phrase", "item")).alias("found")), "candidates")
+    starts = likely_starts(index, rare).join(small(windows.select("window", "item", "length", "phrase")), "window")
+    found = stored(starts.groupBy("document").agg(F.collect_list(F.struct("start", "spread", "length", "phrase", "item")).alias("found")), "candidates")
 
     texts = texts.join(small(found), "document", "left").withColumn("words", words("text"))
 
-    def matches(candidate: Column) -> Column:
-        there = F.slice("words", candidate["start"] + 1, candidate["length"])
-        return ascii_lower(F.array_join(there, " ")) == candidate["phrase"]
+    def checked(candidate: Column) -> Column:
+        there = F.slice("words", F.greatest(candidate["start"], F.lit(0)) + 1, candidate["length"])
+        exact = (candidate["start"] >= 0) & (ascii_lower(F.array_join(there, " ")) == candidate["phrase"])
+        start = F.greatest(candidate["start"], F.lit(0))
+        end = F.least(candidate["start"] + candidate["length"] + candidate["spread"], F.size("words"))
+        return F.struct(exact.alias("exact"), start.alias("start"), (end - start).alias("length"), candidate["item"].alias("item"))
 
-    exact = F.coalesce(F.filter("found", matches), F.array())
-    return texts.select("document", "doc_id", F.size("words").alias("n_words"), "found", exact.alias("exact")).select(
-        "document",
-        "doc_id",
-        F.col("n_words").cast("long").alias("n_words"),
-        F.transform("exact", lambda f: F.struct(f["start"], f["length"], f["item"])).alias("hits"),
-        F.array_except(F.coalesce(F.col("found.item"), F.array()), F.col("exact.item")).alias("near"),
+    def places(exact: bool) -> Column:
+        chosen = F.filter("checked", lambda c: c["exact"] == exact)
+        return F.coalesce(F.transform(chosen, lambda c: F.struct(c["start"], c["length"], c["item"])), F.array())
+
+    return texts.select("document", "doc_id", F.size("words").cast("long").alias("n_words"), F.transform("found", checked).alias("checked")).select(
+        "document", "doc_id", "n_words", places(True).alias("hits"), F.array_sort(F.array_distinct(places(False))).alias("near")
     )
 
 
 def summarise(passages: DataFrame) -> DataFrame:
-    """Hit words and items of each document, from the result of :func:`find_passages`."""
+    """Hit words and items of each document, from the result of :func:`find_passages`.
+
+    ``n_near_items`` counts the items with near matches only; ``near`` lists all near matches.
+    """
     places = F.flatten(F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1)))
     items = F.sort_array(F.array_distinct("hits.item"))
     hit = F.size(F.array_distinct(places)).cast("long")
@@ -124,7 +151,8 @@ def summarise(passages: DataFrame) -> DataFrame:
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
-        F.size("near").cast("long").alias("n_near_items"),
+        F.size(F.array_except("near.item", "hits.item")).cast("long").alias("n_near_items"),
+        "near",
     )
 
 
