@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from threadlens.operators.activity import approx_daily_users
 from threadlens.plans import batch, streams
@@ -68,3 +70,22 @@ def test_daily_users_leave_out_missing_authors_only(spark):
     rows = [("ann", 0), ("ann", 5), ("", 9), ("None", 9), (None, 9), ("bo", None)]
     found = approx_daily_users(spark.createDataFrame(rows, "author string, created_utc long")).collect()
     assert [row["users"] for row in found] == [2]
+
+
+def test_trend_stream_closes_the_last_day_west_of_utc(spark, tmp_path):
+    # Made-up comments; the last is one hour into its UTC day.
+    seconds = [20_000 * 86_400 + 50_000, 20_001 * 86_400 + 3_600]
+    rows = [(json.dumps({"id": f"c{n}", "body": "made up", "created_utc": s}),) for n, s in enumerate(seconds)]
+    log = spark.createDataFrame(rows, "value string")
+    columns = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "comment_messages.parquet")).schema
+    log = log.select(*[(F.col("value") if c.name == "value" else F.lit(None)).cast(c.dataType).alias(c.name) for c in columns])
+    log.write.parquet(str(tmp_path / "comment_messages.parquet"))
+    terms = spark.createDataFrame([(1, "made")], "position int, term string")
+    terms.write.parquet(str(tmp_path / "watch_terms.parquet"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = streams.keyword_trend_stream(spark, str(tmp_path), str(tmp_path / "trend")).select(F.unix_date("bucket"), "total").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(map(tuple, found)) == [(20_000, 1), (20_001, 1)]

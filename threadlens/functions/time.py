@@ -30,6 +30,11 @@ def _unix_day(seconds: Column) -> Column:
     return F.floor(seconds / F.lit(SECONDS_PER_DAY)).cast("int")
 
 
+def next_utc_day(seconds: Column) -> Column:
+    """The epoch second at which the UTC day holding ``seconds`` is over."""
+    return (_unix_day(seconds) + 1).cast("long") * SECONDS_PER_DAY
+
+
 def utc_day(seconds: Column) -> Column:
     """The UTC calendar day holding epoch second ``seconds``, as a DATE."""
     return F.when(_in_range(seconds), F.date_from_unix_date(_unix_day(seconds)))

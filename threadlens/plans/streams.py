@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.functions.time import SECONDS_PER_DAY, broker_seconds, next_utc_day
 from threadlens.plans.settings import BACKFILL, BackfillSettings
 from threadlens.schemas import COMMENT_FIELDS
 from threadlens.session import new_work_dir
@@ -175,7 +176,7 @@ def keyword_trend_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     run()
     log = decode_comments(read_table(spark, data_dir, "comment_messages"))
     last = log.select(F.max(trends.event_time(F.col("created_utc"))).alias("last"))
-    closed = F.date_trunc("day", "last") + F.expr(f"interval 1 day + interval {trends.LATENESS} + interval 1 second")
-    last.select(closed.alias("event_time")).write.mode("append").parquet(marks_dir)
+    closed = next_utc_day(broker_seconds(F.col("last"))) + trends.LATENESS_DAYS * SECONDS_PER_DAY + 1
+    last.select(F.timestamp_seconds(closed).alias("event_time")).write.mode("append").parquet(marks_dir)
     run()
     return spark.read.parquet(f"{base}/data")

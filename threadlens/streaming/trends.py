@@ -25,7 +25,8 @@ from threadlens.operators.keywords import comment_is_flagged
 _FIRST, _LAST = -62_135_596_800, 253_402_300_799
 
 # How far behind the latest event a record may be and still count.
-LATENESS = "2 days"
+LATENESS_DAYS = 2
+LATENESS = f"{LATENESS_DAYS} days"
 
 
 def event_time(seconds: F.Column) -> F.Column:
