@@ -118,7 +118,9 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     starts = likely_starts(index, rare).join(small(windows.select("window", "item", "length", "phrase")), "window")
     found = stored(starts.groupBy("document").agg(F.collect_list(F.struct("start", "spread", "length", "phrase", "item")).alias("found")), "candidates")
 
-    texts = texts.join(small(found), "document", "left").withColumn("words", words("text"))
+    # A row lists all candidates of a document, so these are what bounds the table's size.
+    n_candidates = found.agg(F.coalesce(F.sum(F.size("found")), F.lit(0))).first()[0]
+    texts = texts.join(small(found, n_candidates), "document", "left").withColumn("words", words("text"))
 
     def checked(candidate: Column) -> Column:
         there = F.slice("words", F.greatest(candidate["start"], F.lit(0)) + 1, candidate["length"])
