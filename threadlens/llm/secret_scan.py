@@ -66,8 +66,15 @@ def mandatory_strings(pattern: str) -> list[set[str]]:
             elif op is kinds.SUBPATTERN:
                 options = spell(value[3])
             elif op is kinds.BRANCH:
-                spelled = [spell(branch) for branch in value[1]]
+                depth, spelled, sure = len(needed), [], []
+                for branch in value[1]:
+                    spelled.append(spell(branch))
+                    held = needed[depth:] if spelled[-1] is None else [spelled[-1]]
+                    sure.append(max(held, key=lambda texts: min(map(len, texts))))
+                    del needed[depth:]  # what one branch needs, others may lack
                 options = None if None in spelled else set().union(*spelled)
+                if options is None:
+                    needed.append(set().union(*sure))
             elif op is kinds.MAX_REPEAT and value[:2] == (0, 1):
                 depth = len(needed)
                 options = spell(value[2])
