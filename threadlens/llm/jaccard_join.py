@@ -229,13 +229,23 @@ def join_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     and link to nothing. Repeated rows are reported each; a null ``doc_id`` never names a component
     that has another. Other columns are ignored.
     """
+    return _joined(documents, words, percent).drop("document", "keeper")
+
+
+def _joined(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """The result of :func:`join_documents` with two more columns.
+
+    ``document`` is a hash of the row's id and text, ``keeper`` that of the row that stands
+    for its component.
+    """
     kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("document"), F.xxhash64("text").alias("wording"))
     columns = f"doc_id {kind}, document long, wording long, set long, size long, marks array<long>"
     outlines = stored(texts.mapInArrow(_outline(words, percent), columns), "outlines")
     worded = outlines.where("size > 0").groupBy("set")
     outlined = worded.agg(F.first("size").alias("size"), F.first("marks").alias("marks"))
-    sets = stored(worded.agg(F.min("doc_id").alias("doc_id"), F.min("document").alias("document"), F.count_distinct("wording").alias("texts")), "sets")
+    first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "document"))).alias("first")
+    sets = stored(worded.agg(first, F.min("document").alias("document"), F.count_distinct("wording").alias("texts")), "sets")
 
     # Linked sets share at least as many marks as the smaller of them has beyond its first ones.
     marks = outlined.select("set", "size", F.explode("marks").alias("mark")).repartition("mark")
@@ -249,24 +259,26 @@ def join_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
 
     grouped = sets.join(linked.withColumnRenamed("node", "set"), "set", "left")
     n_links = F.col("texts") - 1 + F.coalesce("links", F.lit(0))
-    grouped = stored(grouped.select("set", "doc_id", F.coalesce("component", "set").alias("component"), n_links.alias("n_links")), "components")
-    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("set", "component_id", "n_links")
+    grouped = stored(grouped.select("set", "first", F.coalesce("component", "set").alias("component"), n_links.alias("n_links")), "components")
+    smallest = grouped.groupBy("component").agg(F.min("first").alias("smallest"))
+    named = grouped.join(smallest, "component").select("set", F.col("smallest.doc_id").alias("component_id"), F.col("smallest.document").alias("keeper"), "n_links")
     return outlines.join(named, "set", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "document", "keeper"
     )
 
 
 def keep_one(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Of each component of similar documents the one with the smallest ``doc_id``, with all columns.
 
-    Texts without words stay. Of rows that repeat a ``doc_id`` and its text one stays; rows
-    without a ``doc_id`` stay all.
+    If that id has several texts in the component, one of them stays. Texts without words
+    stay. Of rows that repeat a ``doc_id`` and its text one stays; rows without a ``doc_id``
+    stay all.
     """
-    joined = join_documents(documents, words, percent).where("doc_id is not null").groupBy("doc_id")
-    marked = joined.agg(F.max(F.col("component_id") != F.col("doc_id")).alias("__drop"), (F.count("*") > 1).alias("__repeated"))
+    joined = _joined(documents, words, percent).where("doc_id is not null").groupBy(F.col("document").alias("__document"))
+    other = F.coalesce(F.col("keeper") != F.col("document"), F.lit(False))
+    marked = joined.agg(F.max(other).alias("__drop"), (F.count("*") > 1).alias("__repeated"))
     marked = stored(marked.where("__drop or __repeated"), "similar-documents")
-    kept = documents.join(small(marked), "doc_id", "left").where("not coalesce(__drop, false)")
+    kept = documents.join(small(marked), F.xxhash64("doc_id", "text") == F.col("__document"), "left").where("not coalesce(__drop, false)")
     if not marked.where("__repeated and not __drop").isEmpty():
         once = kept.where("__repeated").dropDuplicates(["doc_id", "text"])
         kept = kept.where("not coalesce(__repeated, false)").unionByName(once)
