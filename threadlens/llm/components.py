@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm.work_tables import stored
@@ -10,8 +10,9 @@ from threadlens.llm.work_tables import stored
 
 def _to_smallest(pairs: DataFrame) -> DataFrame:
     """For rows ``node, other``: the smallest of each node and its others, beside every row."""
-    least = F.least(F.min("other").over(Window.partitionBy("node")), F.col("node"))
-    return pairs.withColumn("least", least)
+    # A node may have very many others: they are reduced before they move, and the join can split them.
+    least = pairs.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
+    return pairs.join(least, "node")
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -248,7 +248,7 @@ def _joined(documents: DataFrame, words: int, percent: int) -> DataFrame:
     sets = stored(worded.agg(first, F.min("document").alias("document"), F.count_distinct("wording").alias("texts")), "sets")
 
     # Linked sets share at least as many marks as the smaller of them has beyond its first ones.
-    marks = outlined.select("set", "size", F.explode("marks").alias("mark")).repartition("mark")
+    marks = outlined.select("set", "size", F.explode("marks").alias("mark"))
     common = marks.groupBy("mark").agg(F.count("*").alias("uses")).where("uses > 1").select("mark")
     seen = marks.join(common, "mark").groupBy("set").agg(F.count("*").alias("seen"), F.first("size").alias("size"))
     least = F.floor(F.ceil(F.col("size") * percent / 100) / 20) + 1
