@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.time import SECONDS_PER_DAY, broker_seconds, next_utc_day
-from threadlens.plans.settings import BACKFILL, BackfillSettings
-from threadlens.schemas import COMMENT_FIELDS
+from threadlens.plans.settings import BACKFILL, COMMENTS_TOPIC, INTERACTIONS_TOPIC, POSTS_TOPIC, BackfillSettings
+from threadlens.schemas import COMMENT_FIELDS, POST_FIELDS
 from threadlens.session import new_work_dir
 from threadlens.operators.keywords import flag_comments, flag_posts
 from threadlens.sources.messages import ORDER_COLUMNS, decode_comments, decode_interactions, decode_posts
 from threadlens.sources.raw import normalize_comments, normalize_posts
 from threadlens.sources.tables import read_lexicon, read_table, stream_table
-from threadlens.streaming import archive, dedup, edges, live, trends
+from threadlens.streaming import archive, dedup, edges, live, progress, trends
 from threadlens.streaming.sinks import append_parquet, await_all, read_batches
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -100,57 +100,72 @@ def forum_stream_app(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return out
 
 
+def stream_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the five streams with running totals; each one's last report.
+
+    Every report, with its time, is in the ``reports`` table of the output folder.
+    """
+    base = _out(spark, "stream-progress", out_dir)
+    queries = archive.start_forum_streams(
+        stream_table(spark, data_dir, "post_messages"),
+        stream_table(spark, data_dir, "comment_messages"),
+        stream_table(spark, data_dir, "interaction_messages"),
+        read_lexicon(spark, data_dir),
+        f"{base}/data",
+        f"{base}/checkpoints",
+        count=True,
+    )
+    return progress.last_totals(progress.await_with_reports(spark, queries, f"{base}/reports"))
+
+
 def live_posts(
     spark: SparkSession, data_dir: str, settings: BackfillSettings = BACKFILL, out_dir: str | None = None
 ) -> DataFrame:
-    """Follow fetched posts after the history point; store and publish them."""
+    """Follow fetched posts after the history point and publish them; the records published."""
     base = _out(spark, "live-posts", out_dir)
-    query = live.publish_live_posts(
-        stream_table(spark, data_dir, "raw_posts"),
-        settings.forums,
-        settings.as_of,
-        f"{base}/data",
-        f"{base}/checkpoint",
-    )
-    await_all([query])
-    return read_batches(spark, f"{base}/data/records")
+    records = live.live_posts(stream_table(spark, data_dir, "raw_posts"), settings.forums, settings.as_of)
+    await_all([live.publish_stream(records, POST_FIELDS, POSTS_TOPIC, f"{base}/messages", f"{base}/checkpoint", "live_posts")])
+    return decode_posts(spark.read.parquet(f"{base}/messages"))
 
 
 def live_comments(
     spark: SparkSession, data_dir: str, settings: BackfillSettings = BACKFILL, out_dir: str | None = None
 ) -> DataFrame:
-    """Follow fetched comments after the history point; publish them with their reply edges."""
-    base = _out(spark, "live-comments", out_dir)
-    query = live.publish_live_comments(
-        stream_table(spark, data_dir, "raw_comments"),
-        settings.forums,
-        settings.as_of,
-        normalize_posts(read_table(spark, data_dir, "raw_posts")),
-        normalize_comments(read_table(spark, data_dir, "raw_comments")),
-        f"{base}/data",
-        f"{base}/checkpoint",
-    )
-    await_all([query])
-    return read_batches(spark, f"{base}/data/records").select(*COMMENT_FIELDS)
+    """Follow fetched comments after the history point; publish them and their reply edges.
 
+    Parents are all comments and posts fetched so far, of whatever forum and age. Returns the
+    comments published; the edges are under ``edges`` and ``edges/messages`` in the output folder.
+    """
+    base = _out(spark, "live-comments", out_dir)
+    fetched = stream_table(spark, data_dir, "raw_comments")
+    records = live.live_comments(fetched, settings.forums, settings.as_of)
+    parents = edges.parents_of(normalize_posts(stream_table(spark, data_dir, "raw_posts")), normalize_comments(fetched))
+    await_all([
+        live.publish_stream(records, COMMENT_FIELDS, COMMENTS_TOPIC, f"{base}/messages", f"{base}/checkpoints/comments", "live_comments"),
+        edges.follow_reply_edges(spark, records, parents, f"{base}/edges", f"{base}/checkpoints/edges", topic=INTERACTIONS_TOPIC),
+    ])
+    return decode_comments(spark.read.parquet(f"{base}/messages"))
+
+
+def live_reply_edges(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, archive: DataFrame | None = None
+) -> DataFrame:
+    """Resolve reply edges continuously from the comment and post logs.
 
-def live_reply_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Resolve reply edges continuously from the comment and post logs."""
+    ``archive`` adds parents stored earlier, as rows of ``streaming.edges.parents_of``.
+    """
     base = _out(spark, "live-edges", out_dir)
     comments = decode_comments(stream_table(spark, data_dir, "comment_messages"))
-    posts = decode_posts(stream_table(spark, data_dir, "post_messages"))
-    query = append_parquet(
-        edges.stream_reply_edges(comments, posts), f"{base}/data", f"{base}/checkpoint", "reply_edges"
-    )
-    await_all([query])
-    return spark.read.parquet(f"{base}/data")
+    parents = edges.parents_of(decode_posts(stream_table(spark, data_dir, "post_messages")), comments)
+    await_all([edges.follow_reply_edges(spark, comments, parents, base, f"{base}/checkpoint", archive)])
+    return read_batches(spark, f"{base}/edges")
 
 
 def comment_dedup_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the first logged record of every comment id as the stream arrives."""
     base = _out(spark, "comment-dedup", out_dir)
     comments = decode_comments(stream_table(spark, data_dir, "comment_messages"), ORDER_COLUMNS)
-    await_all([dedup.dedup_comment_stream(comments, f"{base}/data", f"{base}/checkpoint")])
+    await_all([dedup.dedup_comment_stream(spark, comments, f"{base}/data", f"{base}/checkpoint")])
     return read_batches(spark, f"{base}/data").select(*COMMENT_FIELDS)
 
 

@@ -12,27 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadlens.operators.dedup import ARRIVAL_ORDER, first_per_id
-from threadlens.schemas import COMMENT_FIELDS
-from threadlens.streaming.sinks import BATCH_COLUMN, UNTIL_DONE, for_each_batch, write_batch
-
-
-def _stored_ids(batch: DataFrame, path: str, batch_id: int) -> DataFrame | None:
-    if batch_id == 0:
-        return None
-    try:
-        stored = batch.sparkSession.read.parquet(path)
-    except AnalysisException:
-        return None
-    return stored.where(F.col(BATCH_COLUMN) < batch_id).select("id")
+from threadlens.schemas import COMMENT_FIELDS, COMMENT_SCHEMA
+from threadlens.streaming.sinks import BATCH_COLUMN, UNTIL_DONE, for_each_batch, open_batches, write_batch
 
 
 def dedup_comment_stream(
+    spark: SparkSession,
     comments: DataFrame,
     out_dir: str,
     checkpoint: str,
@@ -40,11 +30,11 @@ def dedup_comment_stream(
 ) -> StreamingQuery:
     """Append first-seen comments to ``out_dir``; ``comments`` carries the arrival columns."""
 
+    open_batches(spark, out_dir, COMMENT_SCHEMA)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = first_per_id(batch, COMMENT_FIELDS, ARRIVAL_ORDER)
-        seen = _stored_ids(batch, out_dir, batch_id)
-        if seen is not None:
-            firsts = firsts.join(seen, "id", "left_anti")
-        write_batch(firsts, out_dir, batch_id)
+        stored = batch.sparkSession.read.parquet(out_dir).where(F.col(BATCH_COLUMN) < batch_id)
+        write_batch(firsts.join(stored.select("id"), "id", "left_anti"), out_dir, batch_id)
 
     return for_each_batch(comments, handle, checkpoint, "comment_dedup", trigger)

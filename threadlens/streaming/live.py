@@ -1,12 +1,10 @@
-"""Live feeds: follow newly fetched posts and comments and publish them.
+"""Publish fetched posts and comments as keyed messages, live or from history.
 
-A landing folder receives raw fetched posts or comments. The live side keeps
-the chosen forums' records created strictly after the history point
-``as_of`` (the backfill covers everything up to and including it), normalises
-them, and publishes each one as a keyed message. Comments also publish their
-reply edge when the parent's author is known among the archived parents and
-the comments of the same batch. Each micro-batch writes its outputs to its own
-folders, so a restart never publishes a batch twice.
+A landing folder receives raw fetched records. The live side keeps the chosen forums'
+records created strictly after the history point ``as_of``; the history side covers
+everything up to and including it. Messages go to a folder that Spark's file sink writes, so
+each record is published exactly once across restarts, and the folder can be followed as a
+stream of its own.
 """
 
 from __future__ import annotations
@@ -16,12 +14,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from threadlens.operators.edges import parent_authors, reply_edges
-from threadlens.operators.publish import as_binary, edge_messages, record_messages
+from threadlens.operators.publish import as_binary, record_messages
 from threadlens.operators.selection import filter_after, filter_forums
-from threadlens.schemas import COMMENT_FIELDS, POST_FIELDS
 from threadlens.sources.raw import normalize_comments, normalize_posts
-from threadlens.streaming.sinks import UNTIL_DONE, for_each_batch, write_batch
+from threadlens.streaming.sinks import UNTIL_DONE, append_parquet
 
 
 def live_posts(raw_posts: DataFrame, forums: Sequence[str], as_of: int) -> DataFrame:
@@ -37,64 +33,14 @@ def live_comments(raw_comments: DataFrame, forums: Sequence[str], as_of: int) ->
     return filter_after(filter_forums(normalize_comments(raw_comments), forums), as_of)
 
 
-def publish_live_posts(
-    raw_posts: DataFrame,
-    forums: Sequence[str],
-    as_of: int,
-    out_dir: str,
+def publish_stream(
+    records: DataFrame,
+    fields: Sequence[str],
+    topic: str,
+    path: str,
     checkpoint: str,
-    topic: str = "forum_posts",
+    name: str,
     trigger: Mapping[str, object] = UNTIL_DONE,
 ) -> StreamingQuery:
-    """Follow a raw post stream: store the records and publish them as messages.
-
-    Writes ``records`` and ``messages`` under ``out_dir``, one folder per batch.
-    """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/records", batch_id)
-        write_batch(as_binary(record_messages(batch, POST_FIELDS), topic), f"{out_dir}/messages", batch_id)
-
-    return for_each_batch(live_posts(raw_posts, forums, as_of), handle, checkpoint, "live_posts", trigger)
-
-
-def publish_live_comments(
-    raw_comments: DataFrame,
-    forums: Sequence[str],
-    as_of: int,
-    archived_posts: DataFrame,
-    archived_comments: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    topics: tuple[str, str] = ("forum_comments", "forum_interactions"),
-    trigger: Mapping[str, object] = UNTIL_DONE,
-) -> StreamingQuery:
-    """Follow a raw comment stream: store, publish, and publish reply edges.
-
-    ``archived_posts`` and ``archived_comments`` (id and author columns) are the
-    parents known so far; the batch's own comments are added to them. Writes
-    ``records``, ``messages`` and ``edge_messages`` under ``out_dir``.
-    """
-    comment_topic, edge_topic = topics
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/records", batch_id)
-        write_batch(
-            as_binary(record_messages(batch, COMMENT_FIELDS), comment_topic), f"{out_dir}/messages", batch_id
-        )
-        stored = batch.sparkSession.read.parquet(f"{out_dir}/records/batch_id={batch_id}")
-        parents = parent_authors(
-            archived_posts.select("id", "author"),
-            archived_comments.select("id", "author").unionByName(stored.select("id", "author")),
-        )
-        edges = reply_edges(stored, parents)
-        write_batch(as_binary(edge_messages(edges), edge_topic), f"{out_dir}/edge_messages", batch_id)
-
-    return for_each_batch(
-        live_comments(raw_comments, forums, as_of).select(*COMMENT_FIELDS),
-        handle,
-        checkpoint,
-        "live_comments",
-        trigger,
-    )
-
+    """Publish a stream of records to the message folder ``path``, keyed by id."""
+    return append_parquet(as_binary(record_messages(records, fields), topic), path, checkpoint, name, trigger)

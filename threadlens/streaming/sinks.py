@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch_id"
 
@@ -54,6 +55,14 @@ def write_batch(frame: DataFrame, path: str, batch_id: int) -> None:
     frame.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
+def open_batches(spark: SparkSession, path: str, schema: str | StructType) -> None:
+    """Make a folder of batches readable before its first batch, by an empty one.
+
+    Batches are numbered from 0; the empty one has number -1. Writing it again changes nothing.
+    """
+    write_batch(spark.createDataFrame([], schema), path, -1)
+
+
 def for_each_batch(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
