@@ -3,8 +3,8 @@
 Text is lower-cased and cut into maximal runs of Unicode letters. ``pos`` and
 ``neg`` count tokens equal to a +1 or -1 word; the score is
 ``(pos - neg) / (pos + neg)`` (0 with no hits) and its sign gives the label.
-A small word list becomes one map literal, so scoring is a per-row lookup in
-generated code with no shuffle; a list too large for that is joined instead.
+The word list becomes part of the plan, so scoring is a lookup per token with no
+shuffle.
 """
 
 from __future__ import annotations
@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.text import fold_case, letter_tokens
 from threadlens.functions.time import utc_day
-from threadlens.session import cut_lineage, ensure_reliable_checkpoints
-
-# Word lists up to this size are inlined as a map literal.
-MAX_INLINE_WORDS = 50_000
 
 LABELS = ("positive", "neutral", "negative")
 
@@ -35,34 +31,22 @@ def _score(pos: Column, neg: Column) -> Column:
     return F.when(total == 0, F.lit(0.0)).otherwise(((pos - neg) / total).cast("double"))
 
 
-def _inline_scores(comments: DataFrame, words: list) -> DataFrame:
-    lookup = F.create_map(*[x for w, p in words for x in (F.lit(w), F.lit(int(p)))])
-    tokens = letter_tokens(fold_case(F.col("body")))
-    polarity = F.transform(tokens, lambda t: F.coalesce(F.try_element_at(lookup, t), F.lit(0)))
-    return comments.withColumn("_pol", polarity).select(
-        "*",
-        F.size(F.filter("_pol", lambda p: p > 0)).alias("pos"),
-        F.size(F.filter("_pol", lambda p: p < 0)).alias("neg"),
-    )
+def with_sentiment(records: DataFrame, text: Column, polarity_words: DataFrame) -> DataFrame:
+    """Add ``sentiment_score`` and ``sentiment`` of a text column to every row.
+
+    The word list is the caller's own and becomes part of the plan, as two hashed sets.
+    """
+    words = polarity_words.where("word is not null").select("word", "polarity").collect()
+    tokens = letter_tokens(fold_case(text))
 
+    def hits(wanted: list[str]) -> Column:
+        return F.size(F.filter(tokens, lambda token: token.isin(wanted)))
 
-def _joined_scores(comments: DataFrame, polarity_words: DataFrame) -> DataFrame:
-    # The row ids are fixed by a reliable checkpoint, so a recomputed task on
-    # either side of the self-join below sees the same ids.
-    ensure_reliable_checkpoints(comments.sparkSession)
-    keyed = comments.withColumn("_row", F.monotonically_increasing_id()).transform(cut_lineage)
-    tokens = keyed.select("_row", F.explode(letter_tokens(fold_case(F.col("body")))).alias("word"))
-    words = polarity_words.select("word", "polarity")
-    hits = (
-        tokens.join(words, "word")
-        .groupBy("_row")
-        .agg(F.count_if(F.col("polarity") > 0).alias("pos"), F.count_if(F.col("polarity") < 0).alias("neg"))
-    )
-    return keyed.join(hits, "_row", "left").select(
-        *comments.columns,
-        F.coalesce("pos", F.lit(0)).alias("pos"),
-        F.coalesce("neg", F.lit(0)).alias("neg"),
+    counted = records.withColumn("_pos", hits([w.word for w in words if w.polarity > 0])).withColumn(
+        "_neg", hits([w.word for w in words if w.polarity < 0])
     )
+    score = _score(F.col("_pos"), F.col("_neg"))
+    return counted.withColumn("sentiment_score", score).withColumn("sentiment", _label(F.col("sentiment_score"))).drop("_pos", "_neg")
 
 
 def sentiment_scores(comments: DataFrame, polarity_words: DataFrame) -> DataFrame:
@@ -71,20 +55,8 @@ def sentiment_scores(comments: DataFrame, polarity_words: DataFrame) -> DataFram
     Columns: id, post_id, author, created_utc, sentiment_score, sentiment.
     """
     rows = comments.where(F.col("id").isNotNull() & F.col("body").isNotNull())
-    sample = polarity_words.select("word", "polarity").limit(MAX_INLINE_WORDS + 1).collect()
-    if len(sample) <= MAX_INLINE_WORDS:
-        counted = _inline_scores(rows, [(r.word, r.polarity) for r in sample if r.word is not None])
-    else:
-        counted = _joined_scores(rows, polarity_words)
-    score = _score(F.col("pos"), F.col("neg"))
-    return counted.select(
-        "id",
-        "post_id",
-        "author",
-        "created_utc",
-        score.alias("sentiment_score"),
-        _label(score).alias("sentiment"),
-    )
+    scored = with_sentiment(rows, F.col("body"), polarity_words)
+    return scored.select("id", "post_id", "author", "created_utc", "sentiment_score", "sentiment")
 
 
 def _label_counts(labels: tuple = LABELS) -> list:

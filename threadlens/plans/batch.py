@@ -10,12 +10,14 @@ scores) write it under a fresh folder of the shared checkpoint folder, or under
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.time import utc_week_start
 from threadlens.operators import activity, dedup, edges, graph, keywords, publish, reports
-from threadlens.operators import selection, sentiment, sentiment_model as learned, threads
+from threadlens.operators import selection, sentiment, sentiment_model as learned, terms, text_labels, threads
 from threadlens.plans.settings import (
     BACKFILL,
     COMMENTS_TOPIC,
@@ -511,6 +513,70 @@ def sentiment_model_quality(spark: SparkSession, data_dir: str, out_dir: str | N
     return learned.held_out_report(predictions, labels)
 
 
+def rated_comment_model(spark: SparkSession, data_dir: str) -> Callable[[], text_labels.LabelTexts]:
+    """A sentiment model taught by every rated comment of a data folder."""
+    labels = learned.true_labels(read_table(spark, data_dir, "comment_ratings"))
+    bodies = learned.comment_bodies(read_table(spark, data_dir, "raw_comments"))
+    settings = learned.ModelSettings()
+    return text_labels.word_model(learned.fit(bodies.join(labels, "id"), settings), settings.prefix)
+
+
+def model_sentiment(
+    spark: SparkSession,
+    data_dir: str,
+    load_model: Callable[[], text_labels.LabelTexts] | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Label every current post and comment with the caller's sentiment model and store the labels.
+
+    Any model of ``operators.text_labels`` will do; by default one is learned from the ratings.
+    Columns: kind, id, sentiment, confidence.
+    """
+    posts = _current_posts(spark, data_dir).select(F.lit("post").alias("kind"), "id", keywords.post_text().alias("text"))
+    comments = _current_comments(spark, data_dir).where("body is not null").select(F.lit("comment").alias("kind"), "id", F.col("body").alias("text"))
+    labelled = text_labels.label_texts(posts.unionByName(comments), load_model or rated_comment_model(spark, data_dir))
+    return _store(labelled.drop("text"), _out(spark, "model-sentiment", out_dir))
+
+
+# ----------------------------------------------------------------------------- watched terms
+
+
+def _current_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dedup.latest_per_id(_posts(spark, data_dir, messages.ORDER_COLUMNS), POST_FIELDS)
+
+
+def _current_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dedup.latest_per_id(_comments(spark, data_dir, messages.ORDER_COLUMNS), COMMENT_FIELDS)
+
+
+def term_diffusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who first used each watched term after replying to someone who already had."""
+    uses = terms.term_uses(flag_posts(spark, data_dir), flag_comments(spark, data_dir))
+    return terms.term_diffusion(uses, reply_edges(spark, data_dir))
+
+
+def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words typical of flagged records that the watch list misses, with their log-odds."""
+    return terms.lexicon_candidates(_current_posts(spark, data_dir), _current_comments(spark, data_dir), _terms(spark, data_dir))
+
+
+def term_sentiment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per week and watched term: flagged records and their tone; stores every flagged record with its score."""
+    watched, columns = _terms(spark, data_dir), ["kind", "id", "created_utc", "text", "detected_keywords"]
+    posts = keywords.flag_posts(_current_posts(spark, data_dir), watched).withColumn("kind", F.lit("post"))
+    comments = keywords.flag_comments(_current_comments(spark, data_dir), watched)
+    comments = comments.withColumn("kind", F.lit("comment")).withColumn("text", F.col("body"))
+    flagged = posts.select(*columns).unionByName(comments.select(*columns))
+    scored = sentiment.with_sentiment(flagged, F.col("text"), read_table(spark, data_dir, "polarity_words"))
+    return terms.term_sentiment(_store(scored, f"{_out(spark, 'term-sentiment', out_dir)}/flagged"))
+
+
+def term_echo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per watched term: whether its users reply to each other more than chance would have it."""
+    uses = terms.term_uses(flag_posts(spark, data_dir), flag_comments(spark, data_dir))
+    return terms.term_echo(uses, _graph(spark, data_dir), read_table(spark, data_dir, "watch_terms"))
+
+
 # ----------------------------------------------------------------------------- activity
 
 
