@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadlens.llm.work_tables import small, stored
+from threadlens.llm.work_tables import attach, small, stored
 from threadlens.sources.tables import read_table
 
 #: Words in a window; a shorter item is one window.
@@ -59,7 +59,7 @@ def rare_terms(windows: DataFrame, texts: DataFrame) -> DataFrame:
     """
     placed = windows.select("*", F.posexplode("terms").alias("offset", "term"))
     terms = placed.select("term").distinct()
-    uses = texts.select(F.explode(words(F.lower("text"))).alias("term")).join(small(terms, windows.count() * WINDOW), "term")
+    uses = texts.select(F.explode(words(F.col("text"))).alias("term")).select(F.lower("term").alias("term")).join(small(terms, windows.count() * WINDOW), "term")
     ranked = placed.join(uses.groupBy("term").count(), "term", "left").groupBy("window", "item", "length", "phrase")
     use = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "offset")
     rarest = ranked.agg(F.slice(F.sort_array(F.collect_list(use)), 1, RAREST).alias("rarest"))
@@ -70,7 +70,8 @@ def rare_terms(windows: DataFrame, texts: DataFrame) -> DataFrame:
 
 def postings(texts: DataFrame, rare: DataFrame) -> DataFrame:
     """The positional index of the terms in ``rare``: ``term, document, position``."""
-    placed = texts.select("document", F.posexplode(words(F.lower("text"))).alias("position", "term"))
+    placed = texts.select("document", F.posexplode(words(F.col("text"))).alias("position", "term"))
+    placed = placed.withColumn("term", F.lower("term"))  # word by word, as a letter's lower case can depend on what follows
     terms = small(rare.select("term").distinct(), rare.count())
     return placed.join(terms, "term").select("term", "document", "position")
 
@@ -102,39 +103,44 @@ def likely_starts(index: DataFrame, rare: DataFrame) -> DataFrame:
     return judged.select("document", "window", "start", F.when(F.col("agreed"), 0).otherwise(F.col("spread")).alias("spread")).distinct()
 
 
+def find_candidates(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``document, found``: where each of ``texts`` (``document, text``) may hold a window."""
+    windows = stored(cut_windows(benchmark), "windows")
+    rare = stored(rare_terms(windows, texts), "rare-terms")
+    index = stored(postings(texts, rare).distinct(), "postings")
+    starts = likely_starts(index, rare).join(small(windows.select("window", "item", "length", "phrase")), "window")
+    return stored(starts.groupBy("document").agg(F.collect_list(F.struct("start", "spread", "length", "phrase", "item")).alias("found")), "candidates")
+
+
+def is_exact(candidate: Column, text_words: Column) -> Column:
+    """Whether a text has the words of a candidate's window just where it says."""
+    there = F.slice(text_words, F.greatest(candidate["start"], F.lit(0)) + 1, candidate["length"])
+    return (candidate["start"] >= 0) & (ascii_lower(F.array_join(there, " ")) == candidate["phrase"])
+
+
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """For each row of ``documents``, what it holds of ``benchmark`` (``item_id, text``).
 
-    Returns ``document``, a hash of the row's id and text; ``doc_id``; ``n_words``; ``hits``, the exact matches as ``start, length, item``
+    Returns ``doc_id``; ``n_words``; ``hits``, the exact matches as ``start, length, item``
     in words; ``near``, the near matches in the same form. Texts without words, null ones too,
     hold nothing; so do items. Repeated items count once,
     repeated documents are reported each, and an empty benchmark finds nothing.
     """
     # Documents that share a hash share candidates, which are compared word by word anyway.
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("document"))
-    windows = stored(cut_windows(benchmark), "windows")
-    rare = stored(rare_terms(windows, texts), "rare-terms")
-    index = stored(postings(texts, rare).distinct(), "postings")
-    starts = likely_starts(index, rare).join(small(windows.select("window", "item", "length", "phrase")), "window")
-    found = stored(starts.groupBy("document").agg(F.collect_list(F.struct("start", "spread", "length", "phrase", "item")).alias("found")), "candidates")
-
-    # A row lists all candidates of a document, so these are what bounds the table's size.
-    n_candidates = found.agg(F.coalesce(F.sum(F.size("found")), F.lit(0))).first()[0]
-    texts = texts.join(small(found, n_candidates), "document", "left").withColumn("words", words("text"))
+    texts = attach(texts, find_candidates(texts, benchmark), "document").withColumn("words", words("text"))
 
     def checked(candidate: Column) -> Column:
-        there = F.slice("words", F.greatest(candidate["start"], F.lit(0)) + 1, candidate["length"])
-        exact = (candidate["start"] >= 0) & (ascii_lower(F.array_join(there, " ")) == candidate["phrase"])
         start = F.greatest(candidate["start"], F.lit(0))
         end = F.least(candidate["start"] + candidate["length"] + candidate["spread"], F.size("words"))
-        return F.struct(exact.alias("exact"), start.alias("start"), (end - start).alias("length"), candidate["item"].alias("item"))
+        return F.struct(is_exact(candidate, F.col("words")).alias("exact"), start.alias("start"), (end - start).alias("length"), candidate["item"].alias("item"))
 
     def places(exact: bool) -> Column:
         chosen = F.filter("checked", lambda c: c["exact"] == exact)
         return F.coalesce(F.transform(chosen, lambda c: F.struct(c["start"], c["length"], c["item"])), F.array())
 
-    return texts.select("document", "doc_id", F.size("words").cast("long").alias("n_words"), F.transform("found", checked).alias("checked")).select(
-        "document", "doc_id", "n_words", places(True).alias("hits"), F.array_sort(F.array_distinct(places(False))).alias("near")
+    return texts.select("doc_id", F.size("words").cast("long").alias("n_words"), F.transform("found", checked).alias("checked")).select(
+        "doc_id", "n_words", places(True).alias("hits"), F.array_sort(F.array_distinct(places(False))).alias("near")
     )
 
 
@@ -160,9 +166,10 @@ def summarise(passages: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``documents`` that hold no window of ``benchmark``, with all their columns."""
-    found = find_passages(documents, benchmark).where(F.size("hits") > 0).select("document").distinct()
-    held = stored(found, "contaminated").withColumnRenamed("document", "__document")
-    return documents.join(small(held), F.xxhash64("doc_id", "text") == F.col("__document"), "left_anti")
+    texts = documents.select(F.struct(*documents.columns).alias("row"), F.xxhash64("doc_id", "text").alias("document"))
+    candidates = find_candidates(texts.select("document", "row.text"), benchmark)
+    held = F.exists("found", lambda c: is_exact(c, words(F.col("row.text"))))
+    return attach(texts, candidates, "document").where(~F.coalesce(held, F.lit(False))).select("row.*")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from threadlens.session import new_work_dir
 
+#: A bitmap has so many bits for each key it holds, and no more than the second number (32 MB).
+BITS_PER_KEY, MOST_BITS = 64, 1 << 28
+#: Bits of one value of ``bitmap_construct_agg``.
+BITMAP_BITS = 1 << 15
+
 #: Tables of up to so many short rows are sent to every executor; longer ones are shuffled.
 BROADCAST_ROWS = 200_000
 
@@ -28,3 +33,21 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(frame.sparkSession, name)
     frame.write.parquet(path)
     return frame.sparkSession.read.parquet(path)
+
+
+def attach(rows: DataFrame, extra: DataFrame, key: str) -> DataFrame:
+    """``rows`` left-joined with ``extra``, a written table that knows few of their keys.
+
+    Only rows whose key is likely in ``extra`` are shuffled, so long rows mostly stay where
+    they are. A bitmap of hashed keys tells; a key it lets through in vain costs a move and
+    changes nothing. ``key`` holds 64-bit hashes, none null, each once in ``extra``.
+    """
+    n_maps = min(extra.count() * BITS_PER_KEY, MOST_BITS) // BITMAP_BITS + 1
+    slot = F.pmod(F.col(key), F.lit(n_maps * BITMAP_BITS))
+    number, bit = F.floor(slot / BITMAP_BITS), slot % BITMAP_BITS
+    maps = extra.groupBy(number.alias("__map")).agg(F.bitmap_construct_agg(bit).alias("__bits"))
+    byte = F.conv(F.hex(F.substring("__bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    marked = rows.withColumn("__map", number).join(F.broadcast(maps), "__map", "left").withColumn("__likely", likely).drop("__map", "__bits")
+    moved = marked.where("__likely").drop("__likely").join(extra, key, "left")
+    return moved.unionByName(marked.where("not __likely").drop("__likely"), allowMissingColumns=True)
