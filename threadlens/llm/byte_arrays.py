@@ -8,6 +8,7 @@ call for each word. Nulls count as empty texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,6 @@ SLICE_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 #: ASCII white space: space, and tab to carriage return.
 SPACE = np.zeros(256, bool)
@@ -68,26 +68,39 @@ def mix(values: np.ndarray) -> np.ndarray:
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n + 1`` powers of the hash base and of its inverse."""
+    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(n, base, np.uint64)]) for base in (_BASE, _INVERSE))
+
+
+@lru_cache(maxsize=1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(SLICE_BYTES)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of ``data[start:end]`` for many spans, from one running sum."""
     n = len(data)
-    if len(_powers[0]) < n + 1:
-        for i, base in enumerate((_BASE, _INVERSE)):
-            _powers[i] = np.cumprod(np.r_[np.uint64(1), np.full(max(n, SLICE_BYTES), base, np.uint64)])
+    powers, inverses = _usual_powers() if n <= SLICE_BYTES else _powers(n)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * _powers[0][:n], out=sums[1:])
-    found = (sums[ends] - sums[starts]) * _powers[1][starts]
+    np.cumsum(BYTE_CODES[data] * powers[:n], out=sums[1:])
+    found = (sums[ends] - sums[starts]) * inverses[starts]
     return mix(found + (ends - starts).astype(np.uint64))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and row numbers of the white-space-separated words of a slice."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and row numbers of the white-space-separated words of a slice.
+
+    ``cuts`` names bytes at which a new word starts even without white space before them.
+    """
     if len(data) == 0:
         none = np.zeros(0, np.int64)
         return none, none, none
     inside = ~SPACE[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True  # a text's first byte never continues the word before it
+    if cuts is not None:
+        first[cuts] = True
     starts = np.flatnonzero(inside & (first[:-1] | np.r_[True, ~inside[:-1]]))
     ends = np.flatnonzero(inside & (first[1:] | np.r_[~inside[1:], True])) + 1
     return starts, ends, np.searchsorted(offsets, starts, "right") - 1

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from threadlens.llm.byte_arrays import span_hashes, text_slices, word_spans
+from threadlens.llm.byte_arrays import LOWER, span_hashes, text_slices, word_spans
 from threadlens.llm.token_codec import decode, encode
 from threadlens.session import new_work_dir
 from threadlens.sources.tables import read_table
@@ -31,40 +33,70 @@ BLOCK_IDS = 1 << 20
 #: Ends each document.
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-_MOST_WORDS = 1_000_000
+#: Pieces of words whose ids a worker remembers; beyond that it forgets the older half.
+MOST_PIECES = 500_000
+
+#: Kinds of bytes: 1 for letters, 2 for digits, 3 for punctuation; 0 stands for all that may
+#: belong together with its neighbours (contractions, special tokens, letters beyond ASCII).
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[33:127] = 3
+_KINDS[48:58] = 2
+_KINDS[65:91] = _KINDS[97:123] = 1
+_KINDS[[ord("'"), ord("|")]] = 0
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[int, np.ndarray]]:
-    """The tokenizer of a worker and the ids of the words it has met, by their hash."""
+def _tokenizer(path: str) -> tuple[Tokenizer, dict[int, bytes]]:
+    """The tokenizer of a worker and the 16-bit ids of the pieces it has met, by their hash."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Tokenizer.from_file(path), {}
 
 
+def _spell(tokenizer: Tokenizer, pieces: list[str]) -> Iterator[list[int]]:
+    """The ids of each piece. Lower-case ASCII words are as the model wants them and go straight to it."""
+    plain = [p.isascii() and p.isalpha() and p.islower() for p in pieces]
+    others = iter(tokenizer.encode_batch_fast([p for p, direct in zip(pieces, plain) if not direct], add_special_tokens=False))
+    model = tokenizer.model
+    for piece, direct in zip(pieces, plain):
+        yield [token.id for token in model.tokenize(piece)] if direct else next(others).ids
+
+
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Where the tokenizer splits words at any rate: around digits, and between letters and punctuation."""
+    kinds = _KINDS[data]
+    before, after = kinds[:-1], kinds[1:]
+    return np.flatnonzero((before > 0) & (after > 0) & ((before != after) | (after == 2))) + 1
+
+
 def tokenize(column: pa.Array, path: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For slices of a text column: first row, ids of all its texts, end of each text's ids.
 
-    The tokenizer must drop white space, as ``word_bpe_49k.json`` does: the ids of a text are
-    then those of its words, and each different word is tokenized once.
+    The tokenizer must drop white space and keep letters, each digit and punctuation apart, as
+    ``word_bpe_49k.json`` does: the ids of a text are then those of such pieces, and each
+    different piece is tokenized once.
     """
     tokenizer, known = _tokenizer(path)
     for part in text_slices(column):
-        starts, ends, rows = word_spans(part.data, part.offsets)
-        codes, unique = pd.factorize(span_hashes(part.data, starts, ends))
-        if len(known) > _MOST_WORDS:
-            known.clear()
+        raw = part.data.tobytes()
+        # Case makes no difference to the ids, unless lowering it would make up a special token.
+        data = part.data if b"<|" in raw else LOWER[part.data]
+        starts, ends, rows = word_spans(data, part.offsets, _cuts(data))
+        codes, unique = pd.factorize(span_hashes(data, starts, ends))
+        if len(known) > MOST_PIECES:
+            for key in list(islice(known, MOST_PIECES // 2)):
+                del known[key]
         keys = unique.tolist()
         new = [i for i, key in enumerate(keys) if key not in known]
         if new:
             at = np.full(len(keys), -1)
-            at[codes[::-1]] = np.arange(len(codes))[::-1]  # where each word stands first
-            raw = part.data.tobytes()
-            texts = [raw[a:b].decode() for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())]
-            for i, found in zip(new, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                known[keys[i]] = np.array(found.ids, np.uint16)
-        spelled = [known[key] for key in keys] + [np.array([END_ID], np.uint16)]
-        lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
-        firsts, flat = np.cumsum(lengths) - lengths, np.concatenate(spelled)
+            at[codes[::-1]] = np.arange(len(codes))[::-1]  # where each piece stands first
+            raw = data.tobytes()
+            pieces = [raw[a:b].decode() for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())]
+            for i, ids in zip(new, _spell(tokenizer, pieces)):
+                known[keys[i]] = array("H", ids).tobytes()
+        spelled = [known[key] for key in keys] + [array("H", [END_ID]).tobytes()]
+        lengths = np.fromiter(map(len, spelled), np.int64, len(spelled)) // 2
+        firsts, flat = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(spelled), np.uint16)
         n_rows = part.last - part.first
         words = np.insert(codes, np.searchsorted(rows, np.arange(n_rows), "right"), len(keys))
         size = lengths[words]
