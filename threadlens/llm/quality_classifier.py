@@ -140,18 +140,15 @@ def fit_documents(labelled: DataFrame) -> Model:
     return fit([x.values.to_numpy() for x in table.column("features")], table.column("label").to_numpy())
 
 
-def score(documents: DataFrame, model: Model) -> DataFrame:
-    """Add ``score`` (0 to 1) to every row; columns beside the text pass through."""
+def score(text: Column, model: Model) -> Column:
+    """The score (0 to 1) of a text column. Only texts go to Python workers, and only scores return."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [margins(part, model.weights, model.bias) for part in text_slices(batch.column("text"))]
-            margin = np.concatenate(parts) if parts else np.zeros(0)
-            found = 1 / (1 + np.exp(-(model.slope * margin + model.intercept)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, "score"])
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [margins(part, model.weights, model.bias) for part in text_slices(texts)]
+        margin = np.concatenate(parts) if parts else np.zeros(0)
+        return pa.array(1 / (1 + np.exp(-(model.slope * margin + model.intercept))))
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema.fields)
-    return documents.mapInArrow(run, f"{kinds}, score double")
+    return F.arrow_udf(run, "double")(text)
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -175,8 +172,7 @@ def train(spark: SparkSession, documents: DataFrame, data_dir: str) -> Model:
 
 def keep_good(documents: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``documents`` that score at least ``threshold``, with their columns unchanged."""
-    row = F.struct(*documents.columns)
-    return score(documents.select(row.alias("row"), "text"), model).where(F.col("score") >= threshold).select("row.*")
+    return documents.where(score(F.col("text"), model) >= threshold)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +182,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scores of at least 0.7. Repeated rows are scored each.
     """
     documents = read_table(spark, data_dir, "documents")
-    scored = score(documents.select("doc_id", "text"), train(spark, documents, data_dir))
+    scored = documents.select("doc_id", score(F.col("text"), train(spark, documents, data_dir)).alias("score"))
     return scored.select(
         "doc_id", held_out_ids(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )
