@@ -6,7 +6,9 @@ the parent's author. Parent lookups are one equi-join against a table holding
 one author per (kind, id), so repeated parent records never multiply edges.
 The parent table is built with a map-side-combined aggregation, and a hot
 parent (a pinned megathread) is a skewed key on the comment side only, which
-adaptive execution splits.
+adaptive execution splits. It can do so only if both sides are shuffled for the
+join itself, so kind and id are joined as one value: the parents' own grouping
+does not serve for that.
 """
 
 from __future__ import annotations
@@ -76,13 +78,12 @@ def with_parent_key(comments: DataFrame) -> DataFrame:
 
 
 def _lookup(comments: DataFrame, parents: DataFrame, how: str) -> DataFrame:
-    lookup = parents.select(
-        F.col("kind").alias("parent_kind"),
-        F.col("id").alias("parent_key"),
-        F.col("author").alias("parent_author"),
-        F.lit(True).alias("parent_found"),
-    )
-    return with_parent_key(comments).join(lookup, ["parent_kind", "parent_key"], how)
+    def reference(kind: str, key: str) -> Column:
+        return F.concat(F.col(kind), F.lit(" "), F.col(key)).alias("parent_reference")
+
+    lookup = parents.select(reference("kind", "id"), F.col("author").alias("parent_author"), F.lit(True).alias("parent_found"))
+    keyed = with_parent_key(comments)
+    return keyed.select("*", reference("parent_kind", "parent_key")).join(lookup, "parent_reference", how)
 
 
 def join_parent_comment(comments: DataFrame, parents: DataFrame) -> DataFrame:

@@ -61,12 +61,12 @@ def _interactions(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
     return messages.decode_interactions(_interaction_log(spark, data_dir), keep)
 
 
-def _raw_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw.normalize_posts(read_table(spark, data_dir, "raw_posts"))
+def _raw_posts(spark: SparkSession, data_dir: str, first: int | None = None, last: int | None = None) -> DataFrame:
+    return raw.normalize_posts(raw.created_between(read_table(spark, data_dir, "raw_posts"), first, last))
 
 
-def _raw_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw.normalize_comments(read_table(spark, data_dir, "raw_comments"))
+def _raw_comments(spark: SparkSession, data_dir: str, first: int | None = None) -> DataFrame:
+    return raw.normalize_comments(raw.created_between(read_table(spark, data_dir, "raw_comments"), first))
 
 
 def _terms(spark: SparkSession, data_dir: str) -> list[str]:
@@ -187,19 +187,19 @@ def filter_forums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments created at or after the look-back cutoff."""
-    return selection.filter_lookback(_raw_comments(spark, data_dir), BACKFILL.cutoff)
+    return selection.filter_lookback(_raw_comments(spark, data_dir, BACKFILL.cutoff), BACKFILL.cutoff)
 
 
 def semi_join_recent_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments whose post is inside the look-back."""
     return selection.semi_join_recent_posts(
-        _raw_comments(spark, data_dir), _raw_posts(spark, data_dir), BACKFILL.cutoff
+        _raw_comments(spark, data_dir), _raw_posts(spark, data_dir, BACKFILL.cutoff), BACKFILL.cutoff
     )
 
 
 def _backfill_posts(spark: SparkSession, data_dir: str, settings: BackfillSettings) -> DataFrame:
     return selection.select_backfill_posts(
-        _raw_posts(spark, data_dir), settings.forums, settings.cutoff, settings.as_of, settings.max_posts
+        _raw_posts(spark, data_dir, settings.cutoff, settings.as_of), settings.forums, settings.cutoff, settings.as_of, settings.max_posts
     )
 
 
@@ -211,7 +211,7 @@ def _backfill_comments(
     spark: SparkSession, data_dir: str, settings: BackfillSettings, flat: DataFrame
 ) -> DataFrame:
     return selection.select_backfill_comments(
-        flat, _raw_posts(spark, data_dir), settings.forums, settings.cutoff, settings.as_of
+        flat, _raw_posts(spark, data_dir, settings.cutoff, settings.as_of), settings.forums, settings.cutoff, settings.as_of
     )
 
 
@@ -281,7 +281,7 @@ def backfill_summary(spark: SparkSession, data_dir: str, settings: BackfillSetti
 
 def live_posts_batch(spark: SparkSession, data_dir: str, settings: BackfillSettings = BACKFILL) -> DataFrame:
     """The live side of the post feed over a static folder: after ``as_of`` only."""
-    return selection.filter_after(selection.filter_forums(_raw_posts(spark, data_dir), settings.forums), settings.as_of)
+    return selection.filter_after(selection.filter_forums(_raw_posts(spark, data_dir, settings.as_of), settings.forums), settings.as_of)
 
 
 def union_history_live(spark: SparkSession, data_dir: str, settings: BackfillSettings = BACKFILL) -> DataFrame:
