@@ -110,6 +110,20 @@ def test_hot_vertex_split_gives_same_results(spark):
     assert split_labels == brute_labels(edges)
 
 
+def test_rounds_leave_edges_in_place(spark):
+    edges = graph._in_place(spark.createDataFrame([("a", "b", 1), ("b", "c", 1)], GRAPH_SCHEMA), ["src"])
+    ranks = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "src string, rank double")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # small tables are joined like large ones
+    try:
+        joined = graph._join_split(edges, None, None, ranks, ["src"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 2 and plan.count("ENSURE_REQUIREMENTS") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        edges.unpersist()
+
+
 def brute_bridges(labels, edges):
     weight = defaultdict(int)
     for s, d, w in edges:

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,21 +76,38 @@ def _hot_keys(degrees: DataFrame, keys: Sequence[str], degree: str, threshold: i
     return hot.transform(cut_lineage)
 
 
+def _in_place(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Checkpoint rows, then partition, sort and cache them by ``keys``.
+
+    Joins on the keys then move the other side only. A checkpoint alone forgets how its rows
+    were partitioned, so it comes first; a lost executor's share is read from it again.
+    """
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = frame.transform(cut_lineage).repartition(partitions, *keys).sortWithinPartitions(*keys)
+    placed.persist(StorageLevel.MEMORY_AND_DISK).count()  # later plans know the partitioning only of computed rows
+    return placed
+
+
 def _split_hot(
     frame: DataFrame, keys: Sequence[str], spread: Sequence[str], hot: DataFrame | None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split the rows of hot keys from the rest.
 
     Returns (cold rows partitioned by ``keys``, hot rows partitioned by
-    ``spread``), both checkpointed; the second is None when no key is hot.
+    ``spread``), both cached in place; the second is None when no key is hot.
     """
     keys = list(keys)
     if hot is None:
-        return frame.repartition(*keys).transform(cut_lineage), None
+        return _in_place(frame, keys), None
     marked = frame.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), keys, "left")
-    cold = marked.where(F.col("_hot").isNull()).drop("_hot").repartition(*keys).transform(cut_lineage)
-    hot_rows = marked.where(F.col("_hot")).drop("_hot").repartition(*spread).transform(cut_lineage)
-    return cold, hot_rows
+    cold = _in_place(marked.where(F.col("_hot").isNull()).drop("_hot"), keys)
+    return cold, _in_place(marked.where(F.col("_hot")).drop("_hot"), spread)
+
+
+def _release(*frames: DataFrame | None) -> None:
+    for frame in frames:
+        if frame is not None:
+            frame.unpersist()
 
 
 def _join_split(
@@ -185,6 +203,7 @@ def pagerank(
             )
         )
         ranks, _ = keeper.keep(ranks, final=step == int(rounds) - 1)
+    _release(cold, hot_rows)
     return ranks.select(*requested, "id", F.col("rank").alias("pagerank"))
 
 
@@ -244,6 +263,7 @@ def communities(
             ),
             final=step == int(rounds) - 1,
         )
+    _release(cold, hot_rows)
     return labels.select(*by, "id", F.col("label").alias("community"))
 
 
