@@ -100,6 +100,11 @@ def join_parent_post(comments: DataFrame, parents: DataFrame) -> DataFrame:
     )
 
 
+def with_parent_author(comments: DataFrame, parents: DataFrame) -> DataFrame:
+    """The comments whose parent resolves to a real name, with that ``parent_author``."""
+    return _lookup(comments, parents, "inner").where(is_real_name(F.col("parent_author"))).select(*comments.columns, "parent_author")
+
+
 def reply_edges(comments: DataFrame, parents: DataFrame) -> DataFrame:
     """One directed edge per comment whose parent author resolves to a real name.
 
@@ -108,8 +113,7 @@ def reply_edges(comments: DataFrame, parents: DataFrame) -> DataFrame:
     rows give repeated edges; parallel edges are not merged.
     """
     return (
-        _lookup(comments, parents, "inner")
-        .where(is_real_name(F.col("parent_author")))
+        with_parent_author(comments, parents)
         .select(
             F.col("author").alias("src"),
             F.col("parent_author").alias("dst"),
