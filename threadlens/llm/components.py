@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.work_tables import stored
+from threadlens.llm.work_tables import look_up, stored
 
 
 def _to_smallest(pairs: DataFrame) -> DataFrame:
     """For rows ``node, other``: the smallest of each node and its others, beside every row."""
-    # A node may have very many others: they are reduced before they move, and the join can split them.
+    # A node may have very many others: they are reduced before they move, and the look-up can split them.
     least = pairs.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
-    return pairs.join(least, "node")
+    return look_up(pairs, least, "node")
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.llm.byte_arrays import BYTE_CODES, span_hashes, text_slices
+from threadlens.llm.work_tables import look_up
 from threadlens.session import new_work_dir
 from threadlens.sources.tables import read_table
 
@@ -77,7 +78,7 @@ def recipes(cut: DataFrame) -> DataFrame:
     """
     chunks = cut.select("row", F.posexplode("chunks").alias("place", "chunk")).select("row", "place", "chunk.*")
     contents = chunks.groupBy("id").agg(F.sort_array(F.collect_set("digest")).alias("digests"))
-    verified = chunks.join(contents, "id").select(
+    verified = look_up(chunks, contents, "id").select(
         "row", F.struct("place", "id", F.array_position("digests", F.col("digest")).alias("content")).alias("step")
     )
     steps = verified.groupBy("row").agg(F.sort_array(F.collect_list("step")).alias("steps"))
@@ -99,7 +100,7 @@ def deduplicate(documents: DataFrame) -> DataFrame:
     rows = cut.select("row", "doc_id", "text_sha256").join(recipes(cut), "row", "left")
     rows = rows.withColumn("recipe", F.coalesce("recipe", F.expr("cast(array() as array<struct<id:long,content:long>>)")))
     groups = rows.groupBy("recipe").agg(F.max(F.struct("doc_id", "row")).alias("stays"), F.count("*").alias("group_size"))
-    return rows.join(groups, "recipe").select(
+    return look_up(rows, groups, "recipe").select(
         "doc_id",
         F.col("stays.doc_id").alias("keep_id"),
         "group_size",

@@ -51,3 +51,14 @@ def attach(rows: DataFrame, extra: DataFrame, key: str) -> DataFrame:
     marked = rows.withColumn("__map", number).join(F.broadcast(maps), "__map", "left").withColumn("__likely", likely).drop("__map", "__bits")
     moved = marked.where("__likely").drop("__likely").join(extra, key, "left")
     return moved.unionByName(marked.where("not __likely").drop("__likely"), allowMissingColumns=True)
+
+
+def look_up(rows: DataFrame, unique: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with ``unique``, which groups them or others by ``key`` (never null).
+
+    One key may hold a large part of all rows. Adaptive execution splits such a key only if
+    both sides are shuffled for the join itself, so the key is wrapped: the shuffle that
+    ``unique`` was grouped by does not serve for that.
+    """
+    wrapped = F.struct(F.col(key)).alias("__key")
+    return rows.withColumn("__key", wrapped).join(unique.withColumn("__key", wrapped).drop(key), "__key").drop("__key")
