@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from threadlens.operators import sentiment_model as learned
-from threadlens.operators import text_labels
+from threadlens.operators import terms, text_labels
 from threadlens.plans import batch
 from threadlens.sources.tables import read_lexicon, read_table
 
@@ -64,6 +64,16 @@ def test_lexicon_candidates(spark, data_dir):
         assert row.log_odds == pytest.approx(odds) and row.z == pytest.approx(odds / math.sqrt(1 / p + 1 / q + 1 / r + 1 / s))
 
 
+def test_texts_are_searched_once_and_not_for_each_word(spark, monkeypatch):
+    plans = []  # the records are made up for the test
+    monkeypatch.setattr(terms, "cut_lineage", lambda frame: plans.append(frame._jdf.queryExecution().optimizedPlan().toString()) or frame)
+    posts = spark.createDataFrame([("a lumo b", None), ("b c", "")], "title string, selftext string")
+    found = terms.lexicon_candidates(posts, spark.createDataFrame([("xlumo c",)], "body string"), ["lumo"]).collect()
+    assert {r.word: (r.flagged_records, r.other_records) for r in found} == {"a": (1, 0), "b": (1, 1), "c": (1, 1)}
+    above, _, below = plans[0].partition("Generate explode")
+    assert "RLIKE" in below and "RLIKE" not in above
+
+
 def test_term_echo(spark, data_dir):
     users = defaultdict(set)
     for row in flagged_rows(spark, data_dir):

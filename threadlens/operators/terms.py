@@ -69,8 +69,9 @@ def lexicon_candidates(posts: DataFrame, comments: DataFrame, terms: Sequence[st
     folded = fold_case(F.col("text"))
     # The empty word stands for the record itself, so one pass counts the words and the records.
     words = F.array_append(F.array_distinct(letter_tokens(folded)), F.lit(""))
-    held = texts.select(contains_any(folded, pattern).alias("flagged"), F.explode(words).alias("word"))
-    counts = held.where(~contains_any(F.col("word"), pattern)).groupBy("word")
+    # Both are columns of the record before its words become rows; else every word would search the whole text again.
+    records = texts.select(contains_any(folded, pattern).alias("flagged"), words.alias("words"))
+    counts = records.select("flagged", F.explode("words").alias("word")).groupBy("word")
     counts = cut_lineage(counts.agg(F.count_if("flagged").alias("flagged_records"), F.count_if(~F.col("flagged")).alias("other_records")))
     _, flagged, others = counts.where("word = ''").first() or ("", 0, 0)
 
@@ -78,7 +79,8 @@ def lexicon_candidates(posts: DataFrame, comments: DataFrame, terms: Sequence[st
     q, s = F.lit(flagged + 1.0) - p, F.lit(others + 1.0) - r
     log_odds = F.log(p * s / (q * r))
     error = F.sqrt(1 / p + 1 / q + 1 / r + 1 / s)
-    return counts.where("word <> ''").select("*", log_odds.alias("log_odds"), (log_odds / error).alias("z"))
+    unwatched = counts.where((F.col("word") != "") & ~contains_any(F.col("word"), pattern))
+    return unwatched.select("*", log_odds.alias("log_odds"), (log_odds / error).alias("z"))
 
 
 def term_sentiment(flagged: DataFrame) -> DataFrame:
