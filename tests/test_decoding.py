@@ -42,3 +42,12 @@ def test_rejection_reasons(spark):
     values = ['{"a": 1}', '{"a": "x", "b": [}', "[1]", '"text"', "", None, b"\xff{}", '{"a": 1']
     reasons = {r.offset: r.reason for r in messages.rejected_messages(log(spark, values)).collect()}
     assert reasons == {1: "malformed", 2: "not_object", 3: "not_object", 4: "empty", 5: "null", 6: "malformed", 7: "malformed"}
+
+
+def test_conditions_on_fields_do_not_decode_again(spark):
+    log = spark.createDataFrame([(b'{"src": "a", "dst": "b", "weight": 1}',), (b"[]",), (None,)], "value binary")  # made up for the test
+    edges = messages.decode_interactions(log)
+    assert edges.count() == 3
+    kept = edges.where("src <> 'x' and dst <> 'y' and weight > 0 and src <> dst")
+    assert kept.select("src", "dst").collect() == [("a", "b")]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 2  # the record, and whether it is whole
