@@ -168,3 +168,13 @@ def test_sample_community_bridges_match_brute_force(spark, data_root):
     edges = [(r.src, r.dst, r.weight) for r in g.collect()]
     want = {k: (*v[:3], round(v[3], 9), v[4]) for k, v in brute_bridges(label_map, edges).items()}
     assert got == want
+
+
+def test_user_numbers_keep_the_order_of_names(spark):
+    names = ["b", "B", "a", "ä", "", "aa", "z"]  # made up for the test
+    edges = spark.createDataFrame([(a, b, 1) for a in names for b in names if a != b], "src string, dst string, weight long")
+    numbered, users = graph.number_users(edges)
+    assert [r.name for r in users.orderBy("number").collect()] == sorted(names, key=str.encode)
+    assert dict(numbered.dtypes) == {"src": "bigint", "dst": "bigint", "weight": "bigint"}
+    named = graph.name_users(numbered.select("src", "dst", "weight"), users, "src", "dst")
+    assert sorted(named.collect()) == sorted(edges.collect())

@@ -26,6 +26,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from threadlens.operators.edges import filter_edge_targets
 from threadlens.schemas import MISSING_AUTHOR
@@ -132,6 +133,33 @@ def _grouped(graph: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]
     return graph.withColumn(_GROUP, F.lit(0)), [_GROUP]
 
 
+def number_users(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The graph with a number for each user, and the users: ``number, name``.
+
+    Numbers are in the order of the names, so ties go the same way. Rounds over them move and
+    compare far less than over names.
+    """
+    graph = graph.transform(cut_lineage)
+    names = graph.select(F.col("src").alias("name")).union(graph.select("dst")).distinct().orderBy("name")
+    users = names.select(F.monotonically_increasing_id().alias("number"), "name").transform(cut_lineage)
+    numbered = graph
+    for end in ("src", "dst"):
+        numbered = numbered.join(users.withColumnRenamed("name", end), end).drop(end).withColumnRenamed("number", end)
+    return numbered, users
+
+
+def name_users(rows: DataFrame, users: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with names in place of the numbers in ``columns``."""
+    order = rows.columns
+    for column in columns:
+        rows = rows.join(users.withColumnRenamed("number", column), column).drop(column).withColumnRenamed("name", column)
+    return rows.select(*order)
+
+
+def _has_names(graph: DataFrame) -> bool:
+    return isinstance(graph.schema["src"].dataType, StringType)
+
+
 def pagerank(
     graph: DataFrame,
     rounds: int = 10,
@@ -146,6 +174,9 @@ def pagerank(
     no outgoing edge and ``N`` the vertex count of the group.
     Columns: ``*by``, id, pagerank.
     """
+    if _has_names(graph):
+        numbered, users = number_users(graph)
+        return name_users(pagerank(numbered, rounds, damping, by, hot_edges), users, "id")
     spark = graph.sparkSession
     ensure_reliable_checkpoints(spark)
     requested = list(by)
@@ -229,6 +260,9 @@ def communities(
     self-vote would make two mutual repliers swap labels forever). The best
     score wins; ties go to the smallest label. Columns: ``*by``, id, community.
     """
+    if _has_names(graph):
+        numbered, users = number_users(graph)
+        return name_users(communities(numbered, rounds, by, hot_edges), users, "id", "community")
     spark = graph.sparkSession
     ensure_reliable_checkpoints(spark)
     by = list(by)
