@@ -28,6 +28,9 @@ SAMPLE_ROWS = 8_000
 BUCKETS = 1 << 18
 #: After these come 16 steps of the share of repeated words and 32 of the length.
 FEATURES = BUCKETS + 48
+#: Texts are described in slices of about so many bytes; each byte takes some 80 more while n-grams are collected,
+#: and a worker keeps that memory for the jobs that follow.
+SLICE_BYTES = 512 << 10
 #: Documents scored at least this high are good.
 THRESHOLD = 0.7
 
@@ -126,7 +129,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray) -> Model:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch.column("text")):
+        for part in text_slices(batch.column("text"), SLICE_BYTES):
             rows, features = indicators(part)
             rows, features = np.divmod(np.unique(rows * FEATURES + features), FEATURES)
             ends = np.searchsorted(rows, np.arange(part.last - part.first + 1))
@@ -144,7 +147,7 @@ def score(text: Column, model: Model) -> Column:
     """The score (0 to 1) of a text column. Only texts go to Python workers, and only scores return."""
 
     def run(texts: pa.Array) -> pa.Array:
-        parts = [margins(part, model.weights, model.bias) for part in text_slices(texts)]
+        parts = [margins(part, model.weights, model.bias) for part in text_slices(texts, SLICE_BYTES)]
         margin = np.concatenate(parts) if parts else np.zeros(0)
         return pa.array(1 / (1 + np.exp(-(model.slope * margin + model.intercept))))
 
