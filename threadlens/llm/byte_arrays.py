@@ -17,6 +17,9 @@ import pyarrow as pa
 #: Texts are handled in slices of about this many bytes, which bounds the memory of a
 #: task to a small multiple of it (or of the longest single text).
 SLICE_BYTES = 2 << 20
+#: For helpers that need many bytes for each byte of a slice: a worker keeps much of that
+#: memory for the jobs that follow.
+SHORT_SLICE_BYTES = 512 << 10
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -73,15 +76,16 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.r_[np.uint64(1), np.full(n, base, np.uint64)]) for base in (_BASE, _INVERSE))
 
 
-@lru_cache(maxsize=1)
-def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
-    return _powers(SLICE_BYTES)
+@lru_cache(maxsize=3)
+def _usual_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    return _powers(n)
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of ``data[start:end]`` for many spans, from one running sum."""
     n = len(data)
-    powers, inverses = _usual_powers() if n <= SLICE_BYTES else _powers(n)
+    # Rounded up to a power of two, so that few different lengths are kept.
+    powers, inverses = _powers(n) if n > SLICE_BYTES else _usual_powers(max(SHORT_SLICE_BYTES, 1 << (n - 1).bit_length()))
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(BYTE_CODES[data] * powers[:n], out=sums[1:])
     found = (sums[ends] - sums[starts]) * inverses[starts]

@@ -26,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm.byte_arrays import LOWER, mix, span_hashes, text_slices, word_spans
+from threadlens.llm.byte_arrays import LOWER, SHORT_SLICE_BYTES, mix, span_hashes, text_slices, word_spans
 from threadlens.llm.components import components
-from threadlens.llm.work_tables import small, stored
+from threadlens.llm.work_tables import short_batches, small, stored
 from threadlens.sources.tables import read_table
 
 #: Sets searched in one task, at most about twice as many.
@@ -45,7 +45,7 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
 
     A text with fewer than ``words`` words, but not none, is one shingle.
     """
-    for part in text_slices(column):
+    for part in text_slices(column, SHORT_SLICE_BYTES):
         data = LOWER[part.data]
         starts, ends, rows = word_spans(data, part.offsets)
         hashed = span_hashes(data, starts, ends)
@@ -238,6 +238,7 @@ def _joined(documents: DataFrame, words: int, percent: int) -> DataFrame:
     ``document`` is a hash of the row's id and text, ``keeper`` that of the row that stands
     for its component.
     """
+    short_batches(documents.sparkSession)
     kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("document"), F.xxhash64("text").alias("wording"))
     columns = f"doc_id {kind}, document long, wording long, set long, size long, marks array<long>"

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm.byte_arrays import TextSlice, mix, span_hashes, text_slices, word_spans
+from threadlens.llm.byte_arrays import SHORT_SLICE_BYTES, TextSlice, mix, span_hashes, text_slices, word_spans
+from threadlens.llm.work_tables import short_batches
 from threadlens.sources.tables import read_table
 
 #: The most labelled documents that a fit uses, drawn evenly by the hash of their ids.
@@ -28,9 +29,6 @@ SAMPLE_ROWS = 8_000
 BUCKETS = 1 << 18
 #: After these come 16 steps of the share of repeated words and 32 of the length.
 FEATURES = BUCKETS + 48
-#: Texts are described in slices of about so many bytes; each byte takes some 80 more while n-grams are collected,
-#: and a worker keeps that memory for the jobs that follow.
-SLICE_BYTES = 512 << 10
 #: Documents scored at least this high are good.
 THRESHOLD = 0.7
 
@@ -129,7 +127,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray) -> Model:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch.column("text"), SLICE_BYTES):
+        for part in text_slices(batch.column("text"), SHORT_SLICE_BYTES):
             rows, features = indicators(part)
             rows, features = np.divmod(np.unique(rows * FEATURES + features), FEATURES)
             ends = np.searchsorted(rows, np.arange(part.last - part.first + 1))
@@ -139,6 +137,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit_documents(labelled: DataFrame) -> Model:
     """Fit on rows ``text, label`` that are already bounded in number."""
+    short_batches(labelled.sparkSession)
     table = labelled.select(F.col("label").cast("int").alias("label"), "text").mapInArrow(_describe, "label int, features array<int>").toArrow()
     return fit([x.values.to_numpy() for x in table.column("features")], table.column("label").to_numpy())
 
@@ -147,7 +146,7 @@ def score(text: Column, model: Model) -> Column:
     """The score (0 to 1) of a text column. Only texts go to Python workers, and only scores return."""
 
     def run(texts: pa.Array) -> pa.Array:
-        parts = [margins(part, model.weights, model.bias) for part in text_slices(texts, SLICE_BYTES)]
+        parts = [margins(part, model.weights, model.bias) for part in text_slices(texts, SHORT_SLICE_BYTES)]
         margin = np.concatenate(parts) if parts else np.zeros(0)
         return pa.array(1 / (1 + np.exp(-(model.slope * margin + model.intercept))))
 
@@ -175,6 +174,7 @@ def train(spark: SparkSession, documents: DataFrame, data_dir: str) -> Model:
 
 def keep_good(documents: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``documents`` that score at least ``threshold``, with their columns unchanged."""
+    short_batches(documents.sparkSession)
     return documents.where(score(F.col("text"), model) >= threshold)
 
 

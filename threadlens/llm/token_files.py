@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,6 +24,7 @@ from tokenizers import Tokenizer
 
 from threadlens.llm.byte_arrays import LOWER, span_hashes, text_slices, word_spans
 from threadlens.llm.token_codec import decode, encode
+from threadlens.llm.work_tables import short_batches
 from threadlens.session import new_work_dir
 from threadlens.sources.tables import read_table
 
@@ -45,11 +45,46 @@ _KINDS[65:91] = _KINDS[97:123] = 1
 _KINDS[[ord("'"), ord("|")]] = 0
 
 
+class Pieces:
+    """The 16-bit ids of the pieces that a worker has met, in arrays sorted by the pieces' hashes.
+
+    ``ids`` has the end of a text first and then the ids of each piece, older pieces before newer ones.
+    """
+
+    def __init__(self) -> None:
+        self.hashes, self.firsts, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.ids = np.array([END_ID], np.uint16)
+
+    def missing(self, hashes: np.ndarray) -> np.ndarray:
+        """The positions of those ``hashes`` that are not known."""
+        at = np.searchsorted(self.hashes, hashes)
+        known = at < len(self.hashes)
+        known[known] = self.hashes[at[known]] == hashes[known]
+        return np.flatnonzero(~known)
+
+    def add(self, hashes: np.ndarray, spelled: list[list[int]]) -> None:
+        """Remember different pieces that are all new."""
+        lengths = np.fromiter(map(len, spelled), np.int32, len(spelled))
+        firsts = (len(self.ids) + np.cumsum(lengths) - lengths).astype(np.int32)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(spelled), np.uint16, lengths.sum())])
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.firsts, self.lengths = np.insert(self.firsts, at, firsts[order]), np.insert(self.lengths, at, lengths[order])
+
+    def forget_older_half(self) -> None:
+        cut = int(np.median(self.firsts))
+        kept = self.firsts >= cut
+        cut = int(self.firsts[kept].min())
+        self.hashes, self.firsts, self.lengths = self.hashes[kept], self.firsts[kept] - np.int32(cut - 1), self.lengths[kept]
+        self.ids = np.concatenate([self.ids[:1], self.ids[cut:]])
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[int, bytes]]:
-    """The tokenizer of a worker and the 16-bit ids of the pieces it has met, by their hash."""
+def _tokenizer(path: str) -> tuple[Tokenizer, Pieces]:
+    """The tokenizer of a worker and the pieces it has met."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_file(path), {}
+    return Tokenizer.from_file(path), Pieces()
 
 
 def _spell(tokenizer: Tokenizer, pieces: list[str]) -> Iterator[list[int]]:
@@ -82,27 +117,23 @@ def tokenize(column: pa.Array, path: str) -> Iterator[tuple[int, np.ndarray, np.
         data = part.data if b"<|" in raw else LOWER[part.data]
         starts, ends, rows = word_spans(data, part.offsets, _cuts(data))
         codes, unique = pd.factorize(span_hashes(data, starts, ends))
-        if len(known) > MOST_PIECES:
-            for key in list(islice(known, MOST_PIECES // 2)):
-                del known[key]
-        keys = unique.tolist()
-        new = [i for i, key in enumerate(keys) if key not in known]
-        if new:
-            at = np.full(len(keys), -1)
+        if len(known.hashes) > MOST_PIECES:
+            known.forget_older_half()
+        new = known.missing(unique)
+        if len(new):
+            at = np.full(len(unique), -1)
             at[codes[::-1]] = np.arange(len(codes))[::-1]  # where each piece stands first
             raw = data.tobytes()
             pieces = [raw[a:b].decode() for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())]
-            for i, ids in zip(new, _spell(tokenizer, pieces)):
-                known[keys[i]] = array("H", ids).tobytes()
-        spelled = [known[key] for key in keys] + [array("H", [END_ID]).tobytes()]
-        lengths = np.fromiter(map(len, spelled), np.int64, len(spelled)) // 2
-        firsts, flat = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(spelled), np.uint16)
+            known.add(unique[new], list(_spell(tokenizer, pieces)))
+        slots = np.searchsorted(known.hashes, unique)
+        firsts, lengths = np.append(known.firsts[slots], 0).astype(np.int64), np.append(known.lengths[slots], 1).astype(np.int64)
         n_rows = part.last - part.first
-        words = np.insert(codes, np.searchsorted(rows, np.arange(n_rows), "right"), len(keys))
+        words = np.insert(codes, np.searchsorted(rows, np.arange(n_rows), "right"), len(unique))
         size = lengths[words]
         stops = np.cumsum(size)
-        ids = flat[np.repeat(firsts[words] - stops + size, size) + np.arange(stops[-1])]
-        yield part.first, ids, stops[np.flatnonzero(words == len(keys))]
+        ids = known.ids[np.repeat(firsts[words] - stops + size, size) + np.arange(stops[-1])]
+        yield part.first, ids, stops[np.flatnonzero(words == len(unique))]
 
 
 def _write(path: str, block_ids: int):
@@ -152,6 +183,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_path: str, block_ids
     A null text is an empty one: its only id is the end. A null ``doc_id`` comes first, and
     repeated ones stand next to each other. Other columns are ignored.
     """
+    short_batches(documents.sparkSession)
     kind = documents.schema["doc_id"].dataType.simpleString()
     keys = [F.col("doc_id"), F.xxhash64("text")]
     ordered = documents.select("doc_id", "text").repartitionByRange(*keys).sortWithinPartitions(*keys)
